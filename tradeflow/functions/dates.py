@@ -79,6 +79,10 @@ def month_spine(bounds: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:
 _PARTS = ("day", "month", "year")
 
 
+def _at_most(limit: int):
+    return lambda x: x <= limit
+
+
 def generate_dates(
     df: DataFrame,
     start: str,
@@ -132,7 +136,7 @@ def generate_dates(
             F.sequence(F.lit(0), F.col("_gd_n") - 1),
             lambda j: F.dayofmonth(F.last_day(F.add_months(first_month, j * months))),
         )
-        first_at_most = {t: F.array_position(F.transform(dims, lambda x, t=t: x <= t), True) for t in (28, 29, 30)}
+        first_at_most = {t: F.array_position(F.transform(dims, _at_most(t)), True) for t in (28, 29, 30)}
         shortest = (
             F.when((first_at_most[28] > 0) & (k + 1 >= first_at_most[28]), 28)
             .when((first_at_most[29] > 0) & (k + 1 >= first_at_most[29]), 29)
