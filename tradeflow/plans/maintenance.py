@@ -60,6 +60,18 @@ def _after_insert(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return snapshot, added
 
 
+_NEW_CUSTOMERS_SQL = """
+new AS (SELECT m.top + 1 + k AS customer_id, 'New' || CAST(k AS VARCHAR) AS customer_name FROM
+        (SELECT max(customer_id) AS top FROM customers) m, range(5) t(k))"""
+
+CUSTOMER_INSERT_BATCH_SQL = f"""
+WITH {_NEW_CUSTOMERS_SQL}
+SELECT customer_id, customer_name, CAST(1 AS BIGINT) AS bill_to_customer_id, 3 AS customer_category_id,
+       CAST(19586 AS BIGINT) AS delivery_city_id, DATE '2014-03-01' AS account_opened_date, 7 AS payment_days
+FROM new
+"""
+
+
 def customer_insert_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append customers New0 to New4 with fixed field values and new ids; return the five rows.
 
@@ -71,6 +83,13 @@ def customer_insert_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(*INSERTED_COLUMNS)
 
 
+CUSTOMER_DELETE_WHERE_SQL = f"""
+WITH {_NEW_CUSTOMERS_SQL},
+s AS (SELECT customer_id, customer_name FROM customers UNION ALL SELECT customer_id, customer_name FROM new)
+SELECT customer_id, customer_name FROM s WHERE customer_name IS DISTINCT FROM 'New1'
+"""
+
+
 def customer_delete_where(spark: SparkSession, tables_dir: str, name: str = "New1") -> DataFrame:
     """Delete customers named ``name`` from the snapshot after the batch insert; write the result."""
     snapshot, _ = _after_insert(spark, tables_dir)
@@ -78,6 +97,13 @@ def customer_delete_where(spark: SparkSession, tables_dir: str, name: str = "New
     return write_snapshot(remaining, "customers").select("customer_id", "customer_name")
 
 
+CUSTOMER_UPDATE_WHERE_SQL = f"""
+WITH {_NEW_CUSTOMERS_SQL},
+s AS (SELECT customer_id, customer_name FROM customers UNION ALL SELECT customer_id, customer_name FROM new)
+SELECT customer_id, CASE WHEN customer_name = 'New2' THEN 'New82' ELSE customer_name END AS customer_name FROM s
+"""
+
+
 def customer_update_where(spark: SparkSession, tables_dir: str, old: str = "New2", new: str = "New82") -> DataFrame:
     """Rename customers named ``old`` to ``new`` in the snapshot after the batch insert; write it."""
     snapshot, _ = _after_insert(spark, tables_dir)
@@ -85,6 +111,15 @@ def customer_update_where(spark: SparkSession, tables_dir: str, old: str = "New2
     return write_snapshot(changed, "customers").select("customer_id", "customer_name")
 
 
+CITY_DELETE_SET_NULL_SQL = """
+WITH d AS (SELECT city_id FROM cities WHERE latest_recorded_population IS NULL)
+SELECT customer_id,
+       CASE WHEN delivery_city_id IN (SELECT city_id FROM d) THEN NULL ELSE delivery_city_id END AS delivery_city_id,
+       CASE WHEN postal_city_id IN (SELECT city_id FROM d) THEN NULL ELSE postal_city_id END AS postal_city_id
+FROM customers
+"""
+
+
 def city_delete_set_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete cities with no recorded population; clear customers' and suppliers' references to them.
 
@@ -111,6 +146,16 @@ RESENT_TABLES = {
 }
 
 
+RESENT_ROW_CLEANUP_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_in, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_out, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS resent_rows, "
+    f"(SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k} HAVING count(*) > 1)) AS conflicting_keys"
+    for t, k in {"order_lines": "order_line_id", "invoice_lines": "invoice_line_id",
+                 "customer_transactions": "customer_transaction_id"}.items()
+)
+
+
 def resent_row_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write de-duplicated copies of the resent-prone tables and report counts per table.
 
