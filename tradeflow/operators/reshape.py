@@ -41,6 +41,48 @@ def pivot_sums(
     return renamed.fillna(fill, subset=list(labels)) if fill is not None else renamed
 
 
+def pivot_by_lookup(
+    long: DataFrame, row: str, key: str, measure: str, values: Sequence, labels: Sequence[str], fill=0,
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """Wide pivot of a long table that already has one ``measure`` per (``row``, ``key``).
+
+    Each row's cells are gathered into one map (at most one entry per key), and every output column
+    is a lookup in it; ``extra`` aggregates (such as a label of the row) are added beside them. This keeps very wide pivots (thousands of columns) cheap to plan and
+    run, where a pivot aggregation would carry one buffer per column.
+    """
+    if len(values) != len(labels):
+        raise ValueError("values and labels must have the same length")
+    if len(set(labels)) != len(labels):
+        raise ValueError("pivot labels must be distinct")
+    cells = long.groupBy(row).agg(
+        F.map_from_entries(F.collect_list(F.struct(key, measure))).alias("_cells"), *extra
+    )
+    # One projection written as SQL text: a single call builds thousands of lookups.
+    lookups = []
+    for v, lab in zip(values, labels):
+        cell = f"try_element_at(_cells, {_sql_literal(v)})"
+        if fill is not None:
+            cell = f"coalesce({cell}, {_sql_literal(fill)})"
+        lookups.append(f"{cell} AS {_quoted(lab)}")
+    kept = [_quoted(row)] + [_quoted(c) for c in cells.columns if c not in (row, "_cells")]
+    return cells.selectExpr(*kept, *lookups)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_literal(v) -> str:
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return f"{v}L"
+    if isinstance(v, float):
+        return repr(v) + "D"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def unpivot_non_null(
     df: DataFrame, ids: Sequence[str], columns: dict[str, str | Column], name_col: str, value_col: str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.dates import format_dmy
-from tradeflow.operators.reshape import pivot_counts, pivot_sums, unpivot_non_null
+from tradeflow.operators.reshape import pivot_by_lookup, pivot_counts, unpivot_non_null
 from tradeflow.sources.tables import read_table
 
 MONTHLY_INVOICE_COUNTS_PIVOT_SQL = """
@@ -90,12 +90,11 @@ def customer_invoice_pivot_dynamic(spark: SparkSession, tables_dir: str, max_col
     counts = invoices.groupBy(F.trunc("invoice_date", "month").alias("invoice_month"), "customer_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    wide = pivot_sums(counts, ["invoice_month"], "customer_id", "n", [r.customer_id for r in keys], labels, fill=0)
-    return wide.select(
-        "invoice_month",
-        format_dmy("invoice_month").alias("month_label"),
-        *[F.col(f"`{lab}`").cast("bigint").alias(lab) for lab in labels],
-    ).orderBy("invoice_month")
+    wide = pivot_by_lookup(
+        counts, "invoice_month", "customer_id", "n", [r.customer_id for r in keys], labels, fill=0,
+        extra=[F.first(format_dmy("invoice_month")).alias("month_label")],
+    )
+    return wide.orderBy("invoice_month")
 
 
 CUSTOMER_ADDRESSES_UNPIVOT_SQL = """
