@@ -36,11 +36,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
+# A reader-side NULL marker that never appears in a field: only unquoted empty fields become NULL,
+# while a quoted empty field ("") reads back as an empty string.
+_NO_TEXT = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read files written by :func:`write_csv` with an explicit schema; fails on malformed lines."""
     return (
         spark.read.schema(schema)
         .options(header="false", sep=",", quote='"', escape='"', multiLine="true", mode="FAILFAST", encoding="UTF-8")
+        .option("nullValue", _NO_TEXT)
         .csv(path)
     )
 
