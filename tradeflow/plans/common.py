@@ -17,6 +17,20 @@ def invoice_lines(spark: SparkSession, tables_dir: str, *extra: str) -> DataFram
     return lines.withColumn("amount", line_amount())
 
 
+def invoice_lines_by_invoice(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
+    """Invoice lines, each once, hash partitioned by ``invoice_id``, with their exact ``amount``.
+
+    A resent copy equals its first delivery in every column, so it has the same invoice id and
+    lands in the same partition; de-duplicating on ``(invoice_id, invoice_line_id)`` there needs no
+    second shuffle, and per-invoice aggregates and joins on ``invoice_id`` reuse the partitioning.
+    Lines per invoice are bounded by what one invoice holds, so this key has no hot values.
+    """
+    cols = ["invoice_line_id", "invoice_id", "quantity", "unit_price", *extra]
+    raw = read_table(spark, tables_dir, "invoice_lines", *dict.fromkeys(cols))
+    lines = raw.repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
+    return lines.withColumn("amount", line_amount())
+
+
 def order_lines(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Order lines, each ``order_line_id`` once."""
     cols = ["order_line_id", "order_id", *extra]
@@ -27,7 +41,7 @@ def invoice_line_totals(lines: DataFrame) -> DataFrame:
     """Per ``invoice_id``: line count, exact amount total, and the sum and count of unit prices.
 
     Aggregating lines to invoices before joining invoice attributes shrinks the join input to one row
-    per invoice; the partial aggregate runs before the shuffle.
+    per invoice. Fed by :func:`invoice_lines_by_invoice`, it runs in the partitions of that shuffle.
     """
     return lines.groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("line_count"),
@@ -40,7 +54,7 @@ def invoice_line_totals(lines: DataFrame) -> DataFrame:
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year and month of invoice date: totals over the month's distinct invoice lines."""
-    per_invoice = invoice_line_totals(invoice_lines(spark, tables_dir))
+    per_invoice = invoice_line_totals(invoice_lines_by_invoice(spark, tables_dir))
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "invoice_date")
     dated = per_invoice.join(invoices, "invoice_id")
     return dated.groupBy(

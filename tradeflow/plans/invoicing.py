@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.money import MONEY_SUM, line_amount, mean_half_up, money_sum
 from tradeflow.operators.ordering import global_row_number, top_n_with_ties
-from tradeflow.plans.common import invoice_line_totals, invoice_lines, order_lines
+from tradeflow.plans.common import invoice_line_totals, invoice_lines, invoice_lines_by_invoice, order_lines
 from tradeflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ FROM invoices i LEFT JOIN t USING (invoice_id)
 
 def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invoice with its distinct line count and the exact total of its lines."""
-    per_invoice = invoice_line_totals(invoice_lines(spark, tables_dir))
+    per_invoice = invoice_line_totals(invoice_lines_by_invoice(spark, tables_dir))
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "customer_id", "invoice_date")
     return invoices.join(per_invoice, "invoice_id", "left").select(
         "invoice_id",
@@ -65,7 +65,7 @@ def large_invoices_report(spark: SparkSession, tables_dir: str, threshold: float
     The picked value counts only when the order exists and its picking is complete. Positions rank
     by total, largest first, ties by invoice id, numbered without a single-task window.
     """
-    per_invoice = invoice_line_totals(invoice_lines(spark, tables_dir)).select("invoice_id", "invoice_total")
+    per_invoice = invoice_line_totals(invoice_lines_by_invoice(spark, tables_dir)).select("invoice_id", "invoice_total")
     invoices = read_table(
         spark, tables_dir, "invoices", "invoice_id", "invoice_date", "salesperson_person_id", "order_id"
     )
@@ -109,7 +109,7 @@ def largest_invoice_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     Ties go to the smaller invoice id; all three are NULL when there is no invoice line. A global
     ``max_by`` combines partially in every task, so no task sees more than its own invoices.
     """
-    per_invoice = invoice_line_totals(invoice_lines(spark, tables_dir)).select("invoice_id", "invoice_total")
+    per_invoice = invoice_line_totals(invoice_lines_by_invoice(spark, tables_dir)).select("invoice_id", "invoice_total")
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "customer_id")
     totals = per_invoice.join(invoices, "invoice_id").where(F.col("invoice_total").isNotNull())
     best = totals.agg(
@@ -204,7 +204,7 @@ def order_fulfilment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         money_sum(line_amount("quantity", "unit_price")).alias("ordered_amount"),
         money_sum(line_amount("picked_quantity", "unit_price")).alias("picked_amount"),
     )
-    per_invoice = invoice_line_totals(invoice_lines(spark, tables_dir)).select("invoice_id", "invoice_total")
+    per_invoice = invoice_line_totals(invoice_lines_by_invoice(spark, tables_dir)).select("invoice_id", "invoice_total")
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "order_id").where(F.col("order_id").isNotNull())
     invoiced = invoices.join(per_invoice, "invoice_id", "left").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("invoice_count"), money_sum("invoice_total").alias("invoiced_amount")

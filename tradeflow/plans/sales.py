@@ -17,6 +17,7 @@ from tradeflow.plans.common import (
     invoice_bounds,
     invoice_line_totals,
     invoice_lines,
+    invoice_lines_by_invoice,
     monthly_totals,
 )
 from tradeflow.sources.tables import read_table
@@ -227,7 +228,7 @@ def invoice_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     (one row per month) and joined back on the month end, instead of correlating every line with
     every earlier line.
     """
-    lines = invoice_lines(spark, tables_dir)
+    lines = invoice_lines_by_invoice(spark, tables_dir)
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "customer_id", "invoice_date")
     per_invoice = invoice_line_totals(lines).select("invoice_id", "invoice_total")
     running = _month_end_running(per_invoice, invoices.select("invoice_id", "invoice_date"))
@@ -324,7 +325,7 @@ FROM g LEFT JOIN people p ON p.person_id = g.salesperson_person_id
 
 def salesperson_monthly_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, each salesperson's invoice count and sales, ranked within the month (ties share)."""
-    per_invoice = invoice_line_totals(invoice_lines(spark, tables_dir)).select("invoice_id", "invoice_total")
+    per_invoice = invoice_line_totals(invoice_lines_by_invoice(spark, tables_dir)).select("invoice_id", "invoice_total")
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "salesperson_person_id", "invoice_date")
     grouped = invoices.join(per_invoice, "invoice_id", "left").groupBy(
         F.trunc("invoice_date", "month").alias("sale_month"), "salesperson_person_id"
