@@ -96,3 +96,49 @@ def customer_statement_dates(
     )
     series = generate_dates(ranges, "start", "end", part, increment, step_col="step", value_col="statement_date")
     return series.select("customer_id", F.col("step").cast("int"), "statement_date")
+
+
+CUSTOMER_CREDIT_EXPOSURE_SQL = """
+WITH t AS (SELECT DISTINCT customer_transaction_id, customer_id, transaction_type_id, transaction_date, transaction_amount
+           FROM customer_transactions),
+b AS (SELECT customer_id, sum(transaction_amount) AS balance, max(transaction_date) FILTER (WHERE transaction_type_id = 3) AS last_payment
+      FROM t GROUP BY 1)
+SELECT c.customer_id, c.customer_name, c.credit_limit, CAST(coalesce(b.balance, 0) AS DECIMAL(38,2)) AS balance,
+       CAST(c.credit_limit - coalesce(b.balance, 0) AS DECIMAL(38,2)) AS available_credit,
+       c.credit_limit IS NOT NULL AND coalesce(b.balance, 0) > c.credit_limit AS over_limit,
+       c.is_on_credit_hold, b.last_payment AS last_payment_date
+FROM customers c LEFT JOIN b USING (customer_id)
+"""
+
+
+def customer_credit_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: ledger balance against the credit limit, whether it is exceeded, last payment.
+
+    The balance is the sum of the customer's distinct ledger transactions (0 without any);
+    ``available_credit`` is NULL for customers without a credit limit, who are never over it.
+    """
+    tx = drop_resent(
+        read_table(
+            spark, tables_dir, "customer_transactions",
+            "customer_transaction_id", "customer_id", "transaction_type_id", "transaction_date", "transaction_amount",
+        ),
+        "customer_transaction_id",
+    )
+    per_customer = tx.groupBy("customer_id").agg(
+        money_sum("transaction_amount").alias("_balance"),
+        F.max(F.when(F.col("transaction_type_id") == PAYMENT, F.col("transaction_date"))).alias("last_payment_date"),
+    )
+    customers = read_table(
+        spark, tables_dir, "customers", "customer_id", "customer_name", "credit_limit", "is_on_credit_hold"
+    )
+    balance = F.coalesce(F.col("_balance"), F.lit(0).cast(MONEY_SUM))
+    return customers.join(per_customer, "customer_id", "left").select(
+        "customer_id",
+        "customer_name",
+        "credit_limit",
+        balance.cast(MONEY_SUM).alias("balance"),
+        (F.col("credit_limit") - balance).cast(MONEY_SUM).alias("available_credit"),
+        (F.col("credit_limit").isNotNull() & (balance > F.col("credit_limit"))).alias("over_limit"),
+        "is_on_credit_hold",
+        "last_payment_date",
+    )
