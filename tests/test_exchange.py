@@ -203,3 +203,25 @@ def test_stock_xml_import_updates_inserts_and_is_stable(spark, sf001):
     assert inserted == list(range(top + 1, top + 1 + len(inserted)))
     assert all(r.last_edited_by == 2 for r in snap if r.action != "unchanged")
     assert len({r.stock_item_name for r in snap if r.action == "insert"}) == len(inserted)
+
+
+def test_feed_files_read_from_a_folder(spark, tmp_path):
+    # Made-up feed files: one good document and one truncated one.
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    (folder / "a.xml").write_text(
+        '<StockItems><Item Name="Mug &amp; Cup"><SupplierID>3</SupplierID><Package><UnitPackageID>1</UnitPackageID>'
+        "<OuterPackageID>2</OuterPackageID><QuantityPerOuter>6</QuantityPerOuter><TypicalWeightPerUnit>0.250"
+        "</TypicalWeightPerUnit></Package><LeadTimeDays>7</LeadTimeDays><IsChillerStock>1</IsChillerStock>"
+        "<TaxRate>15.000</TaxRate><UnitPrice>n/a</UnitPrice></Item></StockItems>",
+        encoding="utf-8",
+    )
+    (folder / "b.xml").write_text('<StockItems><Item Name="Cut', encoding="utf-8")
+    from tradeflow.sources.xml_feeds import read_feed_files, whole_files
+
+    rows = read_feed_files(spark, str(folder)).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.stock_item_name, r.supplier_id, r.is_chiller_stock, r.unit_price, r.complete) == ("Mug & Cup", 3, True, None, False)
+    bad = parse_documents(whole_files(spark, str(folder))).where("NOT well_formed").collect()
+    assert [b.file_path.endswith("b.xml") for b in bad] == [True]

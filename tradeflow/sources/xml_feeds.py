@@ -106,3 +106,21 @@ def write_documents(df: DataFrame, path: str) -> None:
     """Write stock item rows as XML documents with root ``StockItems`` (one per output file)."""
     out = df.select(item_struct(df).alias("_i")).select("_i.*")
     out.write.mode("overwrite").format("xml").option("rootTag", ROOT_TAG).option("rowTag", ROW_TAG).save(path)
+
+
+def whole_files(spark, path: str) -> DataFrame:
+    """Each file under ``path`` as one row: ``file_path`` and the whole text as ``body``.
+
+    Files are read in parallel, one task per file; a single file is never split.
+    """
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body")
+    )
+
+
+def read_feed_files(spark, path: str) -> DataFrame:
+    """Shred every XML feed file under ``path`` into typed item rows keyed by ``file_path``.
+
+    Malformed files give no rows; check ``parse_documents(whole_files(...))`` for them.
+    """
+    return shred_items(parse_documents(whole_files(spark, path)), keep=("file_path",))
