@@ -54,7 +54,7 @@ def _split_fields(line: str):
     return out
 
 
-def _reference_csv_rows(body: str):
+def _python_csv_rows(body: str):
     lines = body.split("\n")
     if lines and lines[-1] == "":
         lines = lines[:-1]
@@ -76,7 +76,7 @@ def test_csv_load_matches_python_parser(spark, data_root, folder):
     files = read_table(spark, tables, "inbound_files").where("file_kind = 'csv'").collect()
     expected, expected_bad = [], []
     for f in files:
-        good, bad = _reference_csv_rows(f.body)
+        good, bad = _python_csv_rows(f.body)
         expected += [(f.file_id, n, i, name) for n, i, name in good]
         expected_bad += [(f.file_id, n) for n in bad]
     got = exchange.customer_csv_load(spark, tables).collect()
@@ -118,7 +118,7 @@ def _typed(text, kind):
         return None
 
 
-def _reference_items(file_id, body):
+def _python_items(file_id, body):
     try:
         root = ET.fromstring(body)
     except ET.ParseError:
@@ -139,7 +139,7 @@ def test_xml_shred_matches_python_parser(spark, data_root, folder):
     files = read_table(spark, tables, "inbound_files").where("file_kind = 'xml'").collect()
     expected, malformed = [], set()
     for f in files:
-        items = _reference_items(f.file_id, f.body)
+        items = _python_items(f.file_id, f.body)
         if items is None:
             malformed.add(f.file_id)
         else:
