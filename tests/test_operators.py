@@ -11,6 +11,7 @@ from tradeflow.operators.integrity import (
     duplicate_values,
     orphan_values,
     set_null_on_delete,
+    type_violations,
     write_checked,
 )
 from tradeflow.operators.mutations import assign_keys, delete_where, merge_upsert, update_where
@@ -136,3 +137,13 @@ def test_write_checked_blocks_on_violations(spark, tmp_path):
     with pytest.raises(ValueError):
         write_checked(df, df, str(tmp_path / "blocked"))
     assert write_checked(df, df.limit(0), str(tmp_path / "ok")).count() == 1
+
+
+def test_type_violations_on_text_rows(spark):
+    # Made-up extract rows held as text: a non-numeric price and an impossible date.
+    rows = spark.createDataFrame(
+        [("1", "12.50", "2014-03-01"), ("2", "n/a", "2014-02-30"), ("3", None, "2014-01-01")],
+        "id string, price string, opened string",
+    )
+    got = type_violations(rows, "rooms", "id", {"price": "decimal(15,2)", "opened": "date"}).collect()
+    assert sorted((r.row_id, r.column_name) for r in got) == [("2", "opened"), ("2", "price")]

@@ -35,6 +35,25 @@ def column_rule_violations(
     )
 
 
+def type_violations(df: DataFrame, table: str, row_id: str, types: dict[str, str]) -> DataFrame:
+    """Rows whose text in a column does not read as its declared type (rule ``type``).
+
+    For data that arrives as text (file extracts): a non-NULL value that ``try_cast`` cannot turn
+    into the declared Spark type is a violation; NULLs are left to the ``required`` rule.
+    """
+    checks = [
+        F.when(
+            F.col(c).isNotNull() & F.col(c).cast("string").try_cast(t).isNull(),
+            F.struct(F.lit(c).alias("column_name"), F.lit("type").alias("rule")),
+        )
+        for c, t in types.items()
+    ]
+    found = df.select(F.col(row_id).alias("row_id"), F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("_v"))
+    return found.select(F.lit(table).alias("table_name"), "row_id", F.explode("_v").alias("_x")).select(
+        "table_name", "row_id", "_x.column_name", "_x.rule"
+    )
+
+
 def duplicate_values(df: DataFrame, table: str, column: str, primary: bool) -> DataFrame:
     """Values of ``column`` held by more than one row, with ``row_count``.
 
