@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.money import line_amount, money_sum
@@ -10,10 +10,26 @@ from tradeflow.operators.dedup import drop_resent
 from tradeflow.sources.tables import read_table
 
 
-def invoice_lines(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
-    """Invoice lines, each ``invoice_line_id`` once, with their exact ``amount``."""
+def invoice_lines(
+    spark: SparkSession,
+    tables_dir: str,
+    *extra: str,
+    where: Column | None = None,
+    of_invoices: DataFrame | None = None,
+) -> DataFrame:
+    """Invoice lines, each ``invoice_line_id`` once, with their exact ``amount``.
+
+    ``where`` and ``of_invoices`` (a frame of ``invoice_id`` values to keep) filter the stored rows
+    before de-duplication: copies are identical, so they pass or fail together, and only the kept
+    rows are shuffled.
+    """
     cols = ["invoice_line_id", "invoice_id", "quantity", "unit_price", *extra]
-    lines = drop_resent(read_table(spark, tables_dir, "invoice_lines", *dict.fromkeys(cols)), "invoice_line_id")
+    raw = read_table(spark, tables_dir, "invoice_lines", *dict.fromkeys(cols))
+    if where is not None:
+        raw = raw.where(where)
+    if of_invoices is not None:
+        raw = raw.join(of_invoices.select("invoice_id"), "invoice_id", "left_semi")
+    lines = drop_resent(raw, "invoice_line_id")
     return lines.withColumn("amount", line_amount())
 
 
@@ -31,10 +47,18 @@ def invoice_lines_by_invoice(spark: SparkSession, tables_dir: str, *extra: str)
     return lines.withColumn("amount", line_amount())
 
 
-def order_lines(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
-    """Order lines, each ``order_line_id`` once."""
+def order_lines(spark: SparkSession, tables_dir: str, *extra: str, where: Column | None = None) -> DataFrame:
+    """Order lines, each ``order_line_id`` once; ``where`` filters before de-duplication."""
+    cols = ["order_line_id", "order_id", *extra]
+    raw = read_table(spark, tables_dir, "order_lines", *dict.fromkeys(cols))
+    return drop_resent(raw if where is None else raw.where(where), "order_line_id")
+
+
+def order_lines_by_order(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
+    """Order lines, each once, hash partitioned by ``order_id`` (one shuffle; see above)."""
     cols = ["order_line_id", "order_id", *extra]
-    return drop_resent(read_table(spark, tables_dir, "order_lines", *dict.fromkeys(cols)), "order_line_id")
+    raw = read_table(spark, tables_dir, "order_lines", *dict.fromkeys(cols))
+    return raw.repartition("order_id").dropDuplicates(["order_id", "order_line_id"])
 
 
 def invoice_line_totals(lines: DataFrame) -> DataFrame:

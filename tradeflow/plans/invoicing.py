@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.money import MONEY_SUM, line_amount, mean_half_up, money_sum
 from tradeflow.operators.ordering import global_row_number, top_n_with_ties
-from tradeflow.plans.common import invoice_line_totals, invoice_lines, invoice_lines_by_invoice, order_lines
+from tradeflow.plans.common import invoice_line_totals, invoice_lines, invoice_lines_by_invoice, order_lines_by_order
 from tradeflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ def large_invoices_report(spark: SparkSession, tables_dir: str, threshold: float
     )
     wanted = kept.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     picked = (
-        order_lines(spark, tables_dir, "picked_quantity", "unit_price")
+        order_lines_by_order(spark, tables_dir, "picked_quantity", "unit_price")
         .join(wanted, "order_id", "left_semi")
         .join(orders, "order_id", "left_semi")
         .groupBy("order_id")
@@ -139,7 +139,7 @@ def customer_invoice_totals(spark: SparkSession, tables_dir: str, customer_id: i
         F.col("customer_id") == customer_id
     )
     mine = invoices.join(customers, "customer_id", "left_semi")
-    lines = invoice_lines(spark, tables_dir).join(mine.select("invoice_id"), "invoice_id", "left_semi")
+    lines = invoice_lines(spark, tables_dir, of_invoices=mine)
     per_invoice = invoice_line_totals(lines).select("invoice_id", "invoice_total")
     return mine.join(per_invoice, "invoice_id").select("customer_id", "invoice_id", "invoice_total")
 
@@ -169,7 +169,7 @@ def salesperson_last_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.struct("invoice_id", "customer_id", "invoice_date"), F.struct("invoice_date", "invoice_id")
         ).alias("last")
     ).select("salesperson_person_id", "last.invoice_id", "last.customer_id", "last.invoice_date")
-    lines = invoice_lines(spark, tables_dir).join(last.select("invoice_id"), "invoice_id", "left_semi")
+    lines = invoice_lines(spark, tables_dir, of_invoices=last)
     amounts = invoice_line_totals(lines).select("invoice_id", F.col("invoice_total").alias("invoice_amount"))
     people = read_table(spark, tables_dir, "people", "person_id", "full_name")
     customers = read_table(spark, tables_dir, "customers", "customer_id", "customer_name")
@@ -200,7 +200,7 @@ FROM customer_orders o LEFT JOIN oa USING (order_id) LEFT JOIN ia USING (order_i
 
 def order_fulfilment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order: ordered and picked value, picking state, invoice count and invoiced value."""
-    ordered = order_lines(spark, tables_dir, "quantity", "picked_quantity", "unit_price").groupBy("order_id").agg(
+    ordered = order_lines_by_order(spark, tables_dir, "quantity", "picked_quantity", "unit_price").groupBy("order_id").agg(
         money_sum(line_amount("quantity", "unit_price")).alias("ordered_amount"),
         money_sum(line_amount("picked_quantity", "unit_price")).alias("picked_amount"),
     )
@@ -232,7 +232,7 @@ FROM l JOIN invoices i USING (invoice_id) GROUP BY 1, 2
 
 def customer_item_last_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and item bought: first and latest invoice date and the number of distinct lines."""
-    lines = invoice_lines(spark, tables_dir, "stock_item_id")
+    lines = invoice_lines_by_invoice(spark, tables_dir, "stock_item_id")
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "customer_id", "invoice_date")
     return lines.join(invoices, "invoice_id").groupBy("customer_id", "stock_item_id").agg(
         F.min("invoice_date").alias("first_purchase_date"),
@@ -262,7 +262,7 @@ def customer_top_two_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     found with per-customer MAX aggregations, so a customer with a large share of all lines is
     combined partially in every task instead of being ranked in one.
     """
-    lines = invoice_lines(spark, tables_dir, "stock_item_id").where(F.col("unit_price").isNotNull())
+    lines = invoice_lines_by_invoice(spark, tables_dir, "stock_item_id").where(F.col("unit_price").isNotNull())
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "customer_id", "invoice_date")
     bought = lines.join(invoices, "invoice_id")
     pairs = bought.select("customer_id", "stock_item_id", "unit_price").distinct()
@@ -309,10 +309,12 @@ def customer_two_dearest_purchases(spark: SparkSession, tables_dir: str, n: int
     Lines are ranked by the item's list price, then line id. The rank filter is planned as a group
     limit that keeps at most ``n`` rows per customer in each task before the shuffle.
     """
-    lines = invoice_lines(spark, tables_dir, "stock_item_id").select("invoice_line_id", "invoice_id", "stock_item_id")
+    lines = invoice_lines_by_invoice(spark, tables_dir, "stock_item_id").select(
+        "invoice_line_id", "invoice_id", "stock_item_id"
+    )
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "customer_id", "invoice_date")
     items = read_table(spark, tables_dir, "stock_items", "stock_item_id", "stock_item_name", "unit_price")
-    bought = lines.join(items, "stock_item_id").join(invoices, "invoice_id")
+    bought = lines.join(invoices, "invoice_id").join(items, "stock_item_id")
     order = W.partitionBy("customer_id").orderBy(F.col("unit_price").desc(), F.col("invoice_line_id").asc())
     top = bought.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n).drop("_rn")
     customers = read_table(spark, tables_dir, "customers", "customer_id", "customer_name")
@@ -336,14 +338,17 @@ def dearest_items_delivery_cities(spark: SparkSession, tables_dir: str, n: int =
     """Delivery cities and packers of invoice lines for the ``n`` dearest items, ties with the n-th kept."""
     items = read_table(spark, tables_dir, "stock_items", "stock_item_id", "unit_price")
     dear = top_n_with_ties(items, "unit_price", n).select("stock_item_id")
-    lines = invoice_lines(spark, tables_dir, "stock_item_id").select("invoice_line_id", "invoice_id", "stock_item_id")
+    lines = (
+        read_table(spark, tables_dir, "invoice_lines", "invoice_line_id", "invoice_id", "stock_item_id")
+        .join(dear, "stock_item_id", "left_semi")
+        .dropDuplicates(["invoice_line_id"])
+    )
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "customer_id", "packed_by_person_id")
     customers = read_table(spark, tables_dir, "customers", "customer_id", "delivery_city_id")
     cities = read_table(spark, tables_dir, "cities", "city_id", "city_name")
     people = read_table(spark, tables_dir, "people", "person_id", "full_name")
     return (
-        lines.join(dear, "stock_item_id", "left_semi")
-        .join(invoices, "invoice_id")
+        lines.join(invoices, "invoice_id")
         .join(customers, "customer_id")
         .join(cities, F.col("delivery_city_id") == F.col("city_id"))
         .join(people, F.col("packed_by_person_id") == F.col("person_id"))
@@ -368,7 +373,7 @@ def customer_avg_order_line_amount(spark: SparkSession, tables_dir: str) -> Data
     Lines are summed per order first, so the join to orders carries one row per order.
     """
     per_order = (
-        order_lines(spark, tables_dir, "quantity", "unit_price")
+        order_lines_by_order(spark, tables_dir, "quantity", "unit_price")
         .withColumn("amount", line_amount())
         .groupBy("order_id")
         .agg(money_sum("amount").alias("s"), F.count("amount").alias("c"))

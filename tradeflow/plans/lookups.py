@@ -96,7 +96,10 @@ def stock_item_buyers(
     items = read_table(spark, tables_dir, "stock_items", "stock_item_id", "stock_item_name").where(
         F.col("stock_item_name") == item_name
     )
-    lines = exists_in(order_lines(spark, tables_dir, "stock_item_id"), items, "stock_item_id")
+    lines = drop_resent(
+        exists_in(read_table(spark, tables_dir, "order_lines", "order_line_id", "order_id", "stock_item_id"), items, "stock_item_id"),
+        "order_line_id",
+    )
     orders = read_table(spark, tables_dir, "customer_orders", "order_id", "customer_id")
     customers = read_table(spark, tables_dir, "customers", "customer_id", "customer_name", "phone_number")
     return lines.join(orders, "order_id").join(customers, "customer_id").select(
@@ -228,8 +231,9 @@ def picked_large_order_lines(
     Dates are given as ``dd.MM.yyyy``, as the Russian long date and month name, as the quarter and
     as the four-month third of the year.
     """
-    lines = order_lines(spark, tables_dir, "quantity", "unit_price").where(
-        (F.col("unit_price") > F.lit(min_price)) | (F.col("quantity") > min_quantity)
+    lines = order_lines(
+        spark, tables_dir, "quantity", "unit_price",
+        where=(F.col("unit_price") > F.lit(min_price)) | (F.col("quantity") > min_quantity),
     )
     orders = read_table(
         spark, tables_dir, "customer_orders", "order_id", "customer_id", "order_date", "picking_completed_when"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+
 from tradeflow.functions.dates import month_spine
 from tradeflow.functions.money import MONEY_SUM, mean_half_up, money_sum
 from tradeflow.plans.common import (
@@ -68,7 +69,7 @@ def monthly_sales_over_threshold(spark: SparkSession, tables_dir: str, threshold
 
 
 def _low_volume_groups(spark: SparkSession, tables_dir: str, max_quantity: int) -> DataFrame:
-    lines = invoice_lines(spark, tables_dir, "stock_item_id")
+    lines = invoice_lines_by_invoice(spark, tables_dir, "stock_item_id")
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "invoice_date")
     grouped = lines.join(invoices, "invoice_id").groupBy(
         F.year("invoice_date").alias("sale_year"),
@@ -297,7 +298,7 @@ def top_items_per_month(
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "invoice_date").where(
         F.col("invoice_date").between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date"))
     )
-    lines = invoice_lines(spark, tables_dir, "stock_item_id")
+    lines = invoice_lines_by_invoice(spark, tables_dir, "stock_item_id")
     grouped = lines.join(invoices, "invoice_id").groupBy(
         F.month("invoice_date").alias("sale_month"), "stock_item_id"
     ).agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
@@ -359,7 +360,7 @@ FROM stock_items si LEFT JOIN g USING (stock_item_id) CROSS JOIN s
 
 def stock_item_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stock item, lifetime quantity, revenue, lines, first and last sale, and revenue share."""
-    lines = invoice_lines(spark, tables_dir, "stock_item_id")
+    lines = invoice_lines_by_invoice(spark, tables_dir, "stock_item_id")
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "invoice_date")
     per_item = lines.join(invoices, "invoice_id").groupBy("stock_item_id").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
