@@ -18,7 +18,11 @@ _PART_BITS = 33  # monotonically_increasing_id puts the partition index above bi
 
 
 def global_row_number(
-    df: DataFrame, order: Sequence[Column], name: str = "row_number", partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "row_number",
+    partitions: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``, dense and gap-free.
 
@@ -27,6 +31,10 @@ def global_row_number(
     and numbered locally; each partition's offset is the sum of the sizes of the partitions before
     it, computed from one small count per partition and joined back by broadcast (its size is the
     number of partitions).
+
+    With ``materialize`` the numbered rows are written once to the session's checkpoint folder
+    (``DataFrame.checkpoint``), so a caller that uses the positions several times (self-joins on
+    position, per-group aggregates) reads stored positions instead of repeating the range sort.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ranged = df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
@@ -43,7 +51,8 @@ def global_row_number(
     numbered = tagged.join(F.broadcast(offsets), "_go_part").withColumn(
         name, F.coalesce(F.col("_go_offset"), F.lit(0)) + F.col("_go_local") + 1
     )
-    return numbered.drop("_go_mid", "_go_part", "_go_local", "_go_offset")
+    numbered = numbered.drop("_go_mid", "_go_part", "_go_local", "_go_offset")
+    return numbered.checkpoint(eager=True) if materialize else numbered
 
 
 def neighbours(

@@ -255,41 +255,25 @@ WHERE rk.r <= 2
 """
 
 
-def customer_top_two_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per customer, the distinct (item, price) pairs in the two highest price ranks (ties kept).
+def customer_top_two_prices(spark: SparkSession, tables_dir: str, ranks: int = 2) -> DataFrame:
+    """Per customer, the distinct (item, price) pairs in the ``ranks`` highest price ranks (ties kept).
 
-    Dense ranks 1 and 2 are the highest and second-highest distinct price of the customer. Both are
-    found with per-customer MAX aggregations, so a customer with a large share of all lines is
-    combined partially in every task instead of being ranked in one.
+    Prices are ranked densely per customer. The rank filter is planned as a group limit that runs
+    in every task before the shuffle, keeping only rows within the top ranks of each customer there,
+    so a customer with a large share of all lines sends only those rows to one task.
     """
     lines = invoice_lines_by_invoice(spark, tables_dir, "stock_item_id").where(F.col("unit_price").isNotNull())
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "customer_id", "invoice_date")
     bought = lines.join(invoices, "invoice_id")
-    pairs = bought.select("customer_id", "stock_item_id", "unit_price").distinct()
-    first = pairs.groupBy("customer_id").agg(F.max("unit_price").alias("_p1"))
-    second = (
-        pairs.join(first, "customer_id")
-        .where(F.col("unit_price") < F.col("_p1"))
-        .groupBy("customer_id")
-        .agg(F.max("unit_price").alias("_p2"))
-    )
-    cuts = first.join(second, "customer_id", "left")
-    top = pairs.join(cuts, "customer_id").where(
-        (F.col("unit_price") == F.col("_p1")) | (F.col("unit_price") == F.col("_p2"))
-    )
     latest = bought.groupBy("customer_id", "stock_item_id").agg(F.max("invoice_date").alias("last_purchase_date"))
+    pairs = bought.select("customer_id", "stock_item_id", "unit_price").distinct()
+    rank = F.dense_rank().over(W.partitionBy("customer_id").orderBy(F.col("unit_price").desc()))
+    top = pairs.withColumn("price_rank", rank.cast("int")).where(F.col("price_rank") <= ranks)
     customers = read_table(spark, tables_dir, "customers", "customer_id", "customer_name")
     return (
         top.join(latest, ["customer_id", "stock_item_id"])
         .join(customers, "customer_id", "left")
-        .select(
-            "customer_id",
-            "customer_name",
-            "stock_item_id",
-            "unit_price",
-            F.when(F.col("unit_price") == F.col("_p1"), 1).otherwise(2).cast("int").alias("price_rank"),
-            "last_purchase_date",
-        )
+        .select("customer_id", "customer_name", "stock_item_id", "unit_price", "price_rank", "last_purchase_date")
     )
 
 
