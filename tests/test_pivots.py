@@ -1,0 +1,30 @@
+"""The per-customer pivot agrees cell by cell with its long form."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tradeflow.plans.reshaping import customer_invoice_pivot_dynamic, customer_month_invoice_counts
+from tradeflow.sources.tables import read_table
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pivot_matches_long_form(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    wide = customer_invoice_pivot_dynamic(spark, tables)
+    customers = read_table(spark, tables, "customers", "customer_id", "customer_name").orderBy("customer_id").collect()
+    labels = wide.columns[2:]
+    assert wide.columns[:2] == ["invoice_month", "month_label"]
+    assert len(labels) == len(customers) == len(set(labels))
+    long = {(r.invoice_month, r.customer_id): (r.month_label, r.invoice_count)
+            for r in customer_month_invoice_counts(spark, tables).collect()}
+    rows = wide.collect()
+    assert [r.invoice_month for r in rows] == sorted(r.invoice_month for r in rows)
+    assert len(rows) * len(customers) == len(long)
+    for r in rows:
+        for label, c in zip(labels, customers):
+            month_label, count = long[(r.invoice_month, c.customer_id)]
+            assert r.month_label == month_label
+            assert r[label] == count

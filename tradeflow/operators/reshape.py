@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 
 def pivot_counts(
@@ -47,40 +48,35 @@ def pivot_by_lookup(
 ) -> DataFrame:
     """Wide pivot of a long table that already has one ``measure`` per (``row``, ``key``).
 
-    Each row's cells are gathered into one map (at most one entry per key), and every output column
-    is a lookup in it; ``extra`` aggregates (such as a label of the row) are added beside them. This keeps very wide pivots (thousands of columns) cheap to plan and
-    run, where a pivot aggregation would carry one buffer per column.
+    Each row's cells are gathered into one map from label to value and turned into a single struct
+    with one field per label, which is then expanded into columns named by the labels. Planning one
+    struct instead of one expression per column keeps pivots with thousands of columns cheap. Keys
+    not listed are dropped by an inner join with the (key, label) table, whose size is the number of
+    columns, so it is broadcast. ``extra`` aggregates (such as a label of the row) sit beside them.
     """
     if len(values) != len(labels):
         raise ValueError("values and labels must have the same length")
     if len(set(labels)) != len(labels):
         raise ValueError("pivot labels must be distinct")
-    cells = long.groupBy(row).agg(
-        F.map_from_entries(F.collect_list(F.struct(key, measure))).alias("_cells"), *extra
+    if len(set(values)) != len(values):
+        raise ValueError("pivot keys must be distinct")
+    spark = long.sparkSession
+    key_type = long.schema[key].dataType
+    label_of = spark.createDataFrame(
+        list(zip(values, labels)), StructType([StructField(key, key_type), StructField("_label", StringType())])
     )
-    # One projection written as SQL text: a single call builds thousands of lookups.
-    lookups = []
-    for v, lab in zip(values, labels):
-        cell = f"try_element_at(_cells, {_sql_literal(v)})"
-        if fill is not None:
-            cell = f"coalesce({cell}, {_sql_literal(fill)})"
-        lookups.append(f"{cell} AS {_quoted(lab)}")
-    kept = [_quoted(row)] + [_quoted(c) for c in cells.columns if c not in (row, "_cells")]
-    return cells.selectExpr(*kept, *lookups)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _sql_literal(v) -> str:
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
-        return f"{v}L"
-    if isinstance(v, float):
-        return repr(v) + "D"
-    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    cells = long.join(F.broadcast(label_of), key).groupBy(row).agg(
+        F.map_from_entries(F.collect_list(F.struct("_label", measure))).alias("_cells"), *extra
+    )
+    schema = StructType([StructField(lab, long.schema[measure].dataType) for lab in labels])
+    kept = [c for c in cells.columns if c != "_cells"]
+    wide = cells.select(*kept, F.from_json(F.to_json("_cells"), schema).alias("_wide")).select(*kept, "_wide.*")
+    if fill is None:
+        return wide
+    # Filling without a column list is one pass over the schema; a list of thousands of names is
+    # resolved one by one. The list is only needed when a kept column could also be filled.
+    shielded = all(not isinstance(cells.schema[c].dataType, NumericType) for c in kept)
+    return wide.fillna(fill) if shielded else wide.fillna(fill, subset=list(labels))
 
 
 def unpivot_non_null(

@@ -3,6 +3,8 @@ and per-city customer lists."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +86,8 @@ def customer_invoice_pivot_dynamic(spark: SparkSession, tables_dir: str, max_col
             f"more than {max_columns} customers; a pivot that wide is not supported, use the long form"
         )
     names = [r.customer_name if r.customer_name is not None else str(r.customer_id) for r in keys]
-    repeated = {n for n in names if names.count(n) > 1}
-    labels = [f"{n} #{r.customer_id}" if n in repeated else n for n, r in zip(names, keys)]
+    uses = Counter(names)
+    labels = [f"{n} #{r.customer_id}" if uses[n] > 1 else n for n, r in zip(names, keys)]
     invoices = read_table(spark, tables_dir, "invoices", "customer_id", "invoice_date")
     counts = invoices.groupBy(F.trunc("invoice_date", "month").alias("invoice_month"), "customer_id").agg(
         F.count(F.lit(1)).alias("n")
