@@ -7,6 +7,7 @@ returning its violations; :func:`write_checked` writes a table only when there a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,13 +82,29 @@ def check_violations(df: DataFrame, table: str, row_id: str, condition: Column,
 
 def orphan_values(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Non-NULL ``child.column`` values with no ``parent.parent_key``, with the child row count."""
-    refs = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
-    missing = refs.join(parent.select(F.col(parent_key).alias("_v")), "_v", "left_anti")
-    return missing.groupBy("_v").agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(table).alias("child_table"),
-        F.lit(column).alias("child_column"),
-        F.col("_v").cast("bigint").alias("missing_value"),
-        "row_count",
+    return orphans_of_parent([(child, table, column)], parent, parent_key)
+
+
+def orphans_of_parent(
+    children: Sequence[tuple[DataFrame, str, str]], parent: DataFrame, parent_key: str
+) -> DataFrame:
+    """Orphan references of several (child frame, table name, column) that point at one parent key.
+
+    Each child's references are counted per value first (a partial aggregation, so a value held by
+    a large share of the rows leaves every task as one row), the per-value counts of all children are
+    unioned, and one anti join against the parent keys keeps those without a parent.
+    """
+    counted = [
+        child.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).cast("bigint").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(table).alias("child_table"), F.lit(column).alias("child_column"), "_v", "row_count")
+        for child, table, column in children
+    ]
+    refs = reduce(DataFrame.unionByName, counted)
+    keys = parent.select(F.col(parent_key).cast("bigint").alias("_v"))
+    return refs.join(keys, "_v", "left_anti").select(
+        "child_table", "child_column", F.col("_v").alias("missing_value"), "row_count"
     )
 
 

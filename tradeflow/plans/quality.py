@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.operators.integrity import check_violations, column_rule_violations, duplicate_values, orphan_values
+from tradeflow.operators.integrity import check_violations, column_rule_violations, duplicate_values, orphans_of_parent
 from tradeflow.sources.tables import read_table
 
 # Declared column rules: required columns per table and the longest allowed names.
@@ -141,9 +141,14 @@ ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Foreign-key values without a parent row, with the number of child rows holding each."""
+    """Foreign-key values without a parent row, with the number of child rows holding each.
+
+    Relationships are grouped by parent table, so each parent key set is joined once.
+    """
+    by_parent: dict[tuple[str, str], list] = {}
+    for c, cc, p, pk in FOREIGN_KEYS:
+        by_parent.setdefault((p, pk), []).append((read_table(spark, tables_dir, c, cc), c, cc))
     parts = [
-        orphan_values(read_table(spark, tables_dir, c, cc), c, cc, read_table(spark, tables_dir, p, pk), pk)
-        for c, cc, p, pk in FOREIGN_KEYS
+        orphans_of_parent(children, read_table(spark, tables_dir, p, pk), pk) for (p, pk), children in by_parent.items()
     ]
     return _union(parts)
