@@ -88,26 +88,42 @@ def merge_upsert(
             raise ValueError("merge source holds several rows for one target key")
     defaults = insert_defaults or {}
     src = source.select(*on, *[F.col(c).alias(f"_src_{c}") for c in update], F.lit(True).alias("_in_source"))
-    tgt = target.withColumn("_in_target", F.lit(True))
-    joined = tgt.join(src, list(on), "full_outer")
+    # Target rows stream through a left join: when the source is small, the planner can broadcast it
+    # and the target is never shuffled (a full outer join would always shuffle both sides).
+    updated = target.join(src, list(on), "left")
     in_source = F.col("_in_source").isNotNull()
-    in_target = F.col("_in_target").isNotNull()
+    matched_keys = updated.where(in_source).select(*on).distinct()
+    inserted = src.join(matched_keys, list(on), "left_anti")
 
-    def merged_value(field) -> Column:
+    def updated_value(field) -> Column:
         c = field.name
-        if c in on:
-            return F.col(c)
         if c in update:
             return F.when(in_source, F.col(f"_src_{c}")).otherwise(F.col(c)).cast(field.dataType)
-        if c in defaults:
-            return F.when(in_target, F.col(c)).otherwise(defaults[c]).cast(field.dataType)
         return F.col(c)
 
-    snapshot = joined.select(*[merged_value(f).alias(f.name) for f in target.schema.fields])
-    changes = joined.where(in_source).select(
-        F.when(in_target, F.lit("UPDATE")).otherwise(F.lit("INSERT")).alias("action"),
+    def inserted_value(field) -> Column:
+        c = field.name
+        if c in on:
+            return F.col(c).cast(field.dataType)
+        if c in update:
+            return F.col(f"_src_{c}").cast(field.dataType)
+        return (defaults[c] if c in defaults else F.lit(None)).cast(field.dataType)
+
+    fields = target.schema.fields
+    snapshot = updated.select(*[updated_value(f).alias(f.name) for f in fields]).unionByName(
+        inserted.select(*[inserted_value(f).alias(f.name) for f in fields])
+    )
+    changes = updated.where(in_source).select(
+        F.lit("UPDATE").alias("action"),
         *on,
         *[F.col(f"_src_{c}").cast(target.schema[c].dataType).alias(f"new_{c}") for c in update],
-        *[F.when(in_target, F.col(c)).alias(f"old_{c}") for c in update],
+        *[F.col(c).alias(f"old_{c}") for c in update],
+    ).unionByName(
+        inserted.select(
+            F.lit("INSERT").alias("action"),
+            *on,
+            *[F.col(f"_src_{c}").cast(target.schema[c].dataType).alias(f"new_{c}") for c in update],
+            *[F.lit(None).cast(target.schema[c].dataType).alias(f"old_{c}") for c in update],
+        )
     )
     return MergeResult(snapshot, changes)
