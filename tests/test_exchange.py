@@ -124,6 +124,8 @@ def _python_items(file_id, body):
     except ET.ParseError:
         return None
     out = []
+    if root.tag != "StockItems":
+        return out
     for pos, item in enumerate(root.findall("Item"), start=1):
         row = {"file_id": file_id, "item_position": pos, "stock_item_name": item.get("Name")}
         for col, (path, kind) in _PATHS.items():
@@ -225,3 +227,17 @@ def test_feed_files_read_from_a_folder(spark, tmp_path):
     assert (r.stock_item_name, r.supplier_id, r.is_chiller_stock, r.unit_price, r.complete) == ("Mug & Cup", 3, True, None, False)
     bad = parse_documents(whole_files(spark, str(folder))).where("NOT well_formed").collect()
     assert [b.file_path.endswith("b.xml") for b in bad] == [True]
+
+
+def test_items_only_under_a_stock_items_root(spark):
+    # Made-up documents: a declaration and comment before the root, and a document with another root.
+    docs = spark.createDataFrame(
+        [
+            (1, '\ufeff<?xml version="1.0"?>\n<!-- feed -->\n<StockItems><Item Name="A"><SupplierID>1</SupplierID></Item></StockItems>'),
+            (2, '<Catalogue><Item Name="B"><SupplierID>2</SupplierID></Item></Catalogue>'),
+        ],
+        "file_id long, body string",
+    )
+    parsed = parse_documents(docs)
+    assert sorted((r.file_id, r.well_formed, r.feed_root) for r in parsed.collect()) == [(1, True, True), (2, True, False)]
+    assert [(r.file_id, r.stock_item_name) for r in shred_items(parsed).collect()] == [(1, "A")]

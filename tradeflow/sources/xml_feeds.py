@@ -57,11 +57,21 @@ def _typed(text: Column, spark_type: str) -> Column:
     return F.trim(text).try_cast(spark_type)
 
 
+# The document element must be StockItems: optional byte-order mark, XML declaration and comments
+# may come first.
+ROOT_PATTERN = r"^\x{FEFF}?\s*(<\?xml[^?]*\?>\s*)?(<!--(?s:.)*?-->\s*)*<" + ROOT_TAG + r"[\s/>]"
+
+
 def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_doc`` (the parsed document) and ``well_formed`` to each file row."""
+    """Add ``_doc`` (the parsed document), ``well_formed`` and ``feed_root`` to each file row.
+
+    ``feed_root`` is true when the document element is ``StockItems``; items are read only then.
+    """
     doc = F.from_xml(F.col(body), DOCUMENT_SCHEMA, _PARSE_OPTIONS)
     parsed = files.withColumn("_doc", doc)
-    return parsed.withColumn("well_formed", F.col(f"_doc.{CORRUPT}").isNull() & F.col(body).isNotNull())
+    return parsed.withColumn("well_formed", F.col(f"_doc.{CORRUPT}").isNull() & F.col(body).isNotNull()).withColumn(
+        "feed_root", F.coalesce(F.col(body).rlike(ROOT_PATTERN), F.lit(False))
+    )
 
 
 def shred_items(parsed: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
@@ -69,7 +79,9 @@ def shred_items(parsed: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> Data
 
     Adds ``complete``: true when no field is NULL.
     """
-    items = parsed.where("well_formed").select(*keep, F.posexplode(f"_doc.{ROW_TAG}").alias("_pos", "_item"))
+    items = parsed.where("well_formed AND feed_root").select(
+        *keep, F.posexplode(f"_doc.{ROW_TAG}").alias("_pos", "_item")
+    )
     cols = [F.col("_item._Name").alias("stock_item_name")]
     cols += [_typed(F.col(f"_item.{path}"), t).alias(name) for name, (path, t) in ITEM_COLUMNS.items()]
     typed = items.select(*keep, (F.col("_pos") + 1).cast("int").alias("item_position"), *cols)
