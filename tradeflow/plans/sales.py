@@ -17,7 +17,6 @@ from tradeflow.functions.money import MONEY_SUM, mean_half_up, money_sum
 from tradeflow.plans.common import (
     invoice_bounds,
     invoice_line_totals,
-    invoice_lines,
     invoice_lines_by_invoice,
     monthly_totals,
 )
