@@ -16,6 +16,13 @@ from tradeflow.streaming.common import file_stream, latest_per_key, run_until_ca
 
 RESULT_SCHEMA = "customer_id bigint, balance decimal(38,2), transaction_count bigint, last_transaction_date date"
 
+CUSTOMER_BALANCE_STREAM_SQL = """
+WITH t AS (SELECT DISTINCT customer_transaction_id, customer_id, transaction_amount, transaction_date FROM customer_transactions)
+SELECT customer_id, CAST(sum(transaction_amount) AS DECIMAL(38,2)) AS balance, count(*) AS transaction_count,
+       max(transaction_date) AS last_transaction_date
+FROM t GROUP BY 1
+"""
+
 
 def start_balances(spark: SparkSession, transactions_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Consume all available transactions at ``transactions_path`` into the balance table."""

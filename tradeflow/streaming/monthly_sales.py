@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from tradeflow.context import new_folder, table_path
 from tradeflow.functions.money import line_amount, mean_half_up, money_sum
+from tradeflow.plans.sales import MONTHLY_SALES_SQL
 from tradeflow.sources.tables import read_table
 from tradeflow.streaming.common import file_stream, latest_per_key, run_until_caught_up, write_batch
 
 RESULT_SCHEMA = "sale_year int, sale_month int, avg_unit_price decimal(22,6), total_amount decimal(38,2)"
 
+# Once the stream has consumed the table, the month table equals the batch monthly sales report.
+MONTHLY_SALES_STREAM_SQL = MONTHLY_SALES_SQL
+
 
 def start_monthly_sales(
     spark: SparkSession, lines_path: str, tables_dir: str, state_dir: str, max_files_per_trigger: int | None = None
