@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.operators.integrity import check_violations, column_rule_violations, duplicate_values, orphans_of_parent
+from tradeflow.context import new_folder
+from tradeflow.operators.integrity import (
+    check_violations,
+    column_rule_violations,
+    duplicate_values,
+    orphans_of_parent,
+    write_checked,
+)
 from tradeflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Declared column rules: required columns per table and the longest allowed names.
 REQUIRED_COLUMNS = {
     "customers": (
@@ -86,13 +96,23 @@ SELECT 'stock_items', stock_item_id, col, rule FROM (
 """
 
 
-def declared_schema_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of customers and stock items breaking a declared rule: missing required value or long name."""
+def declared_schema_violations(spark: SparkSession, tables_dir: str, write_checked_tables: bool = True) -> DataFrame:
+    """Rows of customers and stock items breaking a declared rule: missing required value or long name.
+
+    With ``write_checked_tables``, each table is written as a new snapshot only when it has no
+    violation; a table with violations is not written, and a message names it.
+    """
     parts = []
     for table, required in REQUIRED_COLUMNS.items():
         lengths = MAX_NAME_LENGTH[table]
         df = read_table(spark, tables_dir, table, *dict.fromkeys((*required, *lengths)))
-        parts.append(column_rule_violations(df, table, required[0], required, lengths))
+        found = column_rule_violations(df, table, required[0], required, lengths)
+        if write_checked_tables:
+            try:
+                write_checked(read_table(spark, tables_dir, table), found, new_folder(spark, table))
+            except ValueError:
+                log.warning("write of %s blocked: it breaks declared column rules", table)
+        parts.append(found)
     return _union(parts)
 
 
