@@ -96,3 +96,19 @@ def test_inbound_stream_processes_each_file_once(spark, sf001, scratch):
     assert loaded_csv == customer_csv_load(spark, sf001).count()
     assert sum(r.rows_loaded for r in summary if r.file_kind == "csv") == loaded_csv
     assert all(r.rows_loaded == 0 and r.rows_rejected == 0 for r in summary if r.status == "quarantined")
+
+
+@pytest.mark.parametrize("fold_every", [1, 2])
+def test_folded_results_equal_unfolded(spark, sf001, scratch, fold_every):
+    src = os.path.join(sf001, "customer_transactions.parquet")
+    files = _split_table(src, os.path.join(scratch, "all"), 5)
+    staged = os.path.join(scratch, "tx")
+    os.makedirs(staged)
+    folded, plain = os.path.join(scratch, "folded"), os.path.join(scratch, "plain")
+    for i, f in enumerate(files):
+        os.link(f, os.path.join(staged, os.path.basename(f)))
+        if i in (1, 4):
+            start_balances(spark, staged, folded, max_files_per_trigger=1, fold_every=fold_every)
+    start_balances(spark, staged, plain, fold_every=0)
+    assert os.path.exists(os.path.join(folded, "balances_folded_latest"))
+    assert canonical(read_balances(spark, folded).collect()) == canonical(read_balances(spark, plain).collect())

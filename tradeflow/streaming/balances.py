@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.context import new_folder, table_path
 from tradeflow.functions.money import money_sum
-from tradeflow.streaming.common import file_stream, latest_per_key, run_until_caught_up, write_batch
+from tradeflow.streaming.common import file_stream, latest_per_key, run_until_caught_up, write_batch_and_fold
 
 RESULT_SCHEMA = "customer_id bigint, balance decimal(38,2), transaction_count bigint, last_transaction_date date"
 
@@ -24,8 +24,17 @@ FROM t GROUP BY 1
 """
 
 
-def start_balances(spark: SparkSession, transactions_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Consume all available transactions at ``transactions_path`` into the balance table."""
+def start_balances(
+    spark: SparkSession,
+    transactions_path: str,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    fold_every: int = 20,
+) -> None:
+    """Consume all available transactions at ``transactions_path`` into the balance table.
+
+    Every ``fold_every`` batches the balance table is folded into one stored version.
+    """
     schema = spark.read.parquet(transactions_path).schema
     tx = file_stream(spark, transactions_path, schema, max_files_per_trigger).select(
         "customer_transaction_id", "customer_id", "transaction_amount", "transaction_date"
@@ -36,8 +45,11 @@ def start_balances(spark: SparkSession, transactions_path: str, state_dir: str,
         F.max("transaction_date").alias("last_transaction_date"),
     )
     out = f"{state_dir}/balances"
+    result_schema = spark.createDataFrame([], RESULT_SCHEMA).schema
     run_until_caught_up(
-        balances.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, out, i)),
+        balances.writeStream.outputMode("update").foreachBatch(
+            lambda b, i: write_batch_and_fold(b, out, i, ["customer_id"], result_schema, fold_every)
+        ),
         f"{state_dir}/checkpoint",
     )
 

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from tradeflow.context import new_folder, table_path
 from tradeflow.sources.delimited import body_lines, parse_id_name_lines
 from tradeflow.sources.xml_feeds import FEED_FIELDS, parse_documents, shred_items
-from tradeflow.streaming.common import file_stream, latest_per_key, run_until_caught_up, write_batch
+from tradeflow.streaming.common import file_stream, latest_per_key, run_until_caught_up, write_batch, write_batch_and_fold
 
 SUMMARY_SCHEMA = "file_id bigint, file_kind string, status string, rows_loaded bigint, rows_rejected bigint"
 QUARANTINE_COLUMNS = "file_id bigint, item_position int, line_number int, text string, reason string"
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, state_dir: str, fold_every: int = 20) -> None:
     """Route one micro-batch of inbound files to the typed tables, quarantine and file summary."""
     files = batch.persist()
     try:
@@ -68,19 +68,22 @@ def ingest_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
             F.coalesce(F.col("loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
             F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint").alias("rows_rejected"),
         )
-        write_batch(summary, f"{state_dir}/files", batch_id)
+        summary_schema = batch.sparkSession.createDataFrame([], SUMMARY_SCHEMA).schema
+        write_batch_and_fold(summary, f"{state_dir}/files", batch_id, ["file_id"], summary_schema, fold_every)
         xml.unpersist()
     finally:
         files.unpersist()
 
 
-def start_ingest(spark: SparkSession, files_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Consume all available inbound files at ``files_path``."""
+def start_ingest(
+    spark: SparkSession, files_path: str, state_dir: str, max_files_per_trigger: int | None = None, fold_every: int = 20
+) -> None:
+    """Consume all available inbound files at ``files_path``; fold the file summary every ``fold_every`` batches."""
     schema = spark.read.parquet(files_path).schema
     files = file_stream(spark, files_path, schema, max_files_per_trigger).select("file_id", "file_kind", "body")
     once = files.dropDuplicates(["file_id"])
     run_until_caught_up(
-        once.writeStream.foreachBatch(lambda b, i: ingest_batch(b, i, state_dir)), f"{state_dir}/checkpoint"
+        once.writeStream.foreachBatch(lambda b, i: ingest_batch(b, i, state_dir, fold_every)), f"{state_dir}/checkpoint"
     )
 
 

@@ -15,8 +15,9 @@ from tradeflow.context import new_folder, table_path
 from tradeflow.functions.money import line_amount, mean_half_up, money_sum
 from tradeflow.plans.sales import MONTHLY_SALES_SQL
 from tradeflow.sources.tables import read_table
-from tradeflow.streaming.common import file_stream, latest_per_key, run_until_caught_up, write_batch
+from tradeflow.streaming.common import file_stream, latest_per_key, run_until_caught_up, write_batch_and_fold
 
+MONTH_KEYS = ["sale_year", "sale_month"]
 RESULT_SCHEMA = "sale_year int, sale_month int, avg_unit_price decimal(22,6), total_amount decimal(38,2)"
 
 # Once the stream has consumed the table, the month table equals the batch monthly sales report.
@@ -24,9 +25,17 @@ MONTHLY_SALES_STREAM_SQL = MONTHLY_SALES_SQL
 
 
 def start_monthly_sales(
-    spark: SparkSession, lines_path: str, tables_dir: str, state_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    lines_path: str,
+    tables_dir: str,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    fold_every: int = 20,
 ) -> None:
-    """Consume all available invoice lines at ``lines_path`` into the month table under ``state_dir``."""
+    """Consume all available invoice lines at ``lines_path`` into the month table under ``state_dir``.
+
+    Every ``fold_every`` batches the month table is folded into one stored version.
+    """
     schema = spark.read.parquet(lines_path).schema
     lines = file_stream(spark, lines_path, schema, max_files_per_trigger).select(
         "invoice_line_id", "invoice_id", "quantity", "unit_price"
@@ -43,14 +52,18 @@ def start_monthly_sales(
         )
     )
     out = f"{state_dir}/months"
+    result_schema = spark.createDataFrame([], RESULT_SCHEMA).schema
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(
+        write_batch_and_fold(
             batch.select(
                 "sale_year", "sale_month", mean_half_up("price_sum", "price_count").alias("avg_unit_price"), "total_amount"
             ),
             out,
             batch_id,
+            MONTH_KEYS,
+            result_schema,
+            fold_every,
         )
 
     run_until_caught_up(months.writeStream.outputMode("update").foreachBatch(sink), f"{state_dir}/checkpoint")
@@ -59,7 +72,7 @@ def start_monthly_sales(
 def read_monthly_sales(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current month table: the newest version of every month."""
     schema = spark.createDataFrame([], RESULT_SCHEMA).schema
-    return latest_per_key(spark, f"{state_dir}/months", ["sale_year", "sale_month"], schema)
+    return latest_per_key(spark, f"{state_dir}/months", MONTH_KEYS, schema)
 
 
 def monthly_sales_stream(
