@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from tradeflow.plans import catalog, invoicing, lookups, reshaping, sales
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 REPORTS = [
@@ -27,9 +34,8 @@ def test_no_python_udf_or_cartesian_product(spark, sf001, report):
 
 
 def test_scan_reads_only_needed_columns_and_pushes_date_filter(spark, sf001):
-    df = sales.top_items_per_month(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "invoice_date" in plan and "PushedFilters: [IsNotNull(invoice_date), GreaterThanOrEqual(invoice_date" in plan
+    plan = _plan(sales.top_items_per_month(spark, sf001))
+    assert "PushedFilters: [IsNotNull(invoice_date), GreaterThanOrEqual(invoice_date" in plan
     assert "returned_delivery_data" not in plan and "description" not in plan
 
 
