@@ -291,14 +291,16 @@ def top_items_per_month(
     """Per month in a date range, the ``n`` items with the largest (or smallest) quantity sold.
 
     Ties in quantity go to the smaller item id. The date filter is on the raw invoice date, so it
-    reaches the Parquet scan; ranking runs on one row per month and item, and the rank filter
-    becomes a per-task group limit.
+    reaches the Parquet scan, and lines are joined to the invoices in range before resent copies are
+    dropped, so only the range's lines are de-duplicated. Ranking runs on one row per month and
+    item, and the rank filter becomes a per-task group limit.
     """
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "invoice_date").where(
         F.col("invoice_date").between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date"))
     )
-    lines = invoice_lines_by_invoice(spark, tables_dir, "stock_item_id")
-    grouped = lines.join(invoices, "invoice_id").groupBy(
+    raw = read_table(spark, tables_dir, "invoice_lines", "invoice_line_id", "invoice_id", "stock_item_id", "quantity")
+    in_range = raw.join(invoices, "invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
+    grouped = in_range.groupBy(
         F.month("invoice_date").alias("sale_month"), "stock_item_id"
     ).agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
     qty = F.col("total_quantity").desc() if descending else F.col("total_quantity").asc()
