@@ -75,10 +75,12 @@ def large_invoices_report(spark: SparkSession, tables_dir: str, threshold: float
         F.col("picking_completed_when").isNotNull()
     )
     wanted = kept.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    # Only the lines of the kept invoices' picked orders are de-duplicated and summed.
     picked = (
-        order_lines_by_order(spark, tables_dir, "picked_quantity", "unit_price")
+        read_table(spark, tables_dir, "order_lines", "order_line_id", "order_id", "picked_quantity", "unit_price")
         .join(wanted, "order_id", "left_semi")
         .join(orders, "order_id", "left_semi")
+        .dropDuplicates(["order_id", "order_line_id"])
         .groupBy("order_id")
         .agg(money_sum(line_amount("picked_quantity", "unit_price")).alias("picked_total"))
     )
