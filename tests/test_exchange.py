@@ -241,3 +241,21 @@ def test_items_only_under_a_stock_items_root(spark):
     parsed = parse_documents(docs)
     assert sorted((r.file_id, r.well_formed, r.feed_root) for r in parsed.collect()) == [(1, True, True), (2, True, False)]
     assert [(r.file_id, r.stock_item_name) for r in shred_items(parsed).collect()] == [(1, "A")]
+
+
+def test_csv_line_parser_matches_python_splitter_on_random_lines(spark):
+    # Made-up lines over a small alphabet, so quotes, commas, digits and blanks meet in every order.
+    import random
+
+    rnd = random.Random(7)
+    alphabet = ['1', '2', 'a', ',', '"', ' ', '-', 'Z']
+    lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 9))) for _ in range(3000)]
+    lines += ['ab"c,d', '"a,b",c', '1,"x', '1,"', '"1",""', '"', '1,a"b"c', '"1"2,x', '1,"a""b"']
+    body = "\n".join(lines) + "\n"
+    expected = {n: (i, name) for n, i, name in _python_csv_rows(body)[0]}
+    files = spark.createDataFrame([(1, body)], "file_id long, body string")
+    got = {
+        r.line_number: (r.customer_id, r.customer_name)
+        for r in parse_id_name_lines(body_lines(files)).where("reason IS NULL").collect()
+    }
+    assert got == expected

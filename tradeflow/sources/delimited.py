@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# One field: either quoted (doubled quotes inside) or plain (not starting with a quote, no comma).
-_FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
-TWO_FIELDS = f"^{_FIELD},{_FIELD}$"
+# Commas split fields only outside double quotes: a quote opens a quoted stretch wherever it stands
+# and the next quote closes it (a doubled quote closes and reopens). A field is a run of characters
+# other than comma and quote, and of quoted stretches; in the last field an unclosed stretch runs to
+# the end of the line. A line holds exactly two fields when it matches this pattern.
+_FIELD = r'((?:[^,"]|"[^"]*")*)'
+_LAST_FIELD = r'((?:[^,"]|"[^"]*")*(?:"[^"]*)?)'
+TWO_FIELDS = f"^{_FIELD},{_LAST_FIELD}$"
 DECIMAL_INTEGER = r"^-?[0-9]+$"
 
 _WRITE_OPTIONS = {
@@ -52,9 +56,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def unquote(field: Column) -> Column:
-    """A parsed field's value: quoted fields lose their quotes and have doubled quotes undone."""
+    """A parsed field's value: a field that starts and ends with a quote loses both and has doubled
+    quotes undone; any other field is kept as written."""
     inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
 
 
 def body_lines(files: DataFrame, body: str = "body") -> DataFrame:
