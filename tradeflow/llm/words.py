@@ -43,6 +43,20 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[starts]) * shift + (ends - starts).astype(np.uint64))
 
 
+def deletion_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each range the hashes it has without each one of its values, and that value's place in it.
+
+    A hash equals that of ``range_hashes`` for a range that holds just the remaining values.
+    """
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(values * powers(_BASE, len(values)), dtype=np.uint64)])
+    sizes = ends - starts
+    at = expand(sizes, starts)
+    begin, end = np.repeat(starts, sizes), np.repeat(ends, sizes)
+    shift = powers(_INVERSE, len(values) + 1)[begin]
+    rest = (sums[at] - sums[begin]) * shift + (sums[end] - sums[at + 1]) * shift * np.uint64(_INVERSE)
+    return mixed(rest + (end - begin - 1).astype(np.uint64)), at - begin
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each begins and the last ends; null is empty."""
     texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
