@@ -54,3 +54,19 @@ def bounded_sample(df: DataFrame, key: str, rows: int, seed: int = 5) -> DataFra
     """
     chosen = df.select(F.col(key).alias("_chosen")).orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(rows)
     return df.join(F.broadcast(chosen.distinct()), F.col(key) == F.col("_chosen"), "left_semi")
+
+
+FILTER_BUCKETS = 1 << 18
+
+
+def split_by_keys(df: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows that may have a key of ``wanted``, and rows that surely have none.
+
+    Keys are compared by hash bucket. At most ``FILTER_BUCKETS`` bucket numbers are broadcast, however
+    many keys are wanted, so rows with large columns need no shuffle unless a join may want them. The
+    first part still needs that exact join.
+    """
+    bucket = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BUCKETS)).cast("int")
+    buckets = F.broadcast(wanted.select(bucket(F.col(key)).alias("_bucket")).distinct())
+    same = bucket(df[key]) == buckets["_bucket"]
+    return df.join(buckets, same, "left_semi"), df.join(buckets, same, "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.common import slices, stored
+from tradeflow.llm.common import slices, split_by_keys, stored
 from tradeflow.llm.components import connected_components
 from tradeflow.llm.words import byte_hashes, distinct, expand, find_words, mixed, range_hashes, text_bytes
 from tradeflow.sources.tables import read_table
@@ -123,7 +123,8 @@ def _pairs(members: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     """The ``pairs`` whose documents have at least this similarity, with the ``similarity``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
-    runs = stored(run_sets(documents.join(wanted, key, "left_semi"), key, text), "word_runs")
+    likely, _ = split_by_keys(documents, key, wanted)
+    runs = stored(run_sets(likely, key, text).join(wanted.withColumnRenamed(key, "id"), "id", "left_semi").dropDuplicates(["id"]), "word_runs")
     both = pairs.join(runs.select(F.col("id").alias("a"), F.col("runs").alias("_x")), "a").join(runs.select(F.col("id").alias("b"), F.col("runs").alias("_y")), "b")
     shared = F.size(F.array_intersect("_x", "_y"))
     return both.select("a", "b", (shared / (F.size("_x") + F.size("_y") - shared)).alias("similarity")).where(F.col("similarity") >= similarity)
