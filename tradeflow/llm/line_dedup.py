@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.common import slices, stored
+from tradeflow.llm.common import slices, split_by_keys, stored
 from tradeflow.llm.words import byte_hashes, deletion_hashes, expand, find_words, mixed, range_hashes, text_bytes
 from tradeflow.sources.tables import read_table
 
@@ -132,7 +132,8 @@ def near_copies(lines: DataFrame, firsts: DataFrame, rows: DataFrame) -> DataFra
     some = firsts.join(halves.join(shared, "half", "left_semi").select("content").distinct(), "content", "left_semi").select("content", "first")
     some = stored(some, "lines")
     wanted = some.groupBy(F.col("first.row").alias("row")).agg(F.collect_list("first.line").alias("lines"))
-    texts = stored(rows.select("row", "text").dropDuplicates(["row"]).join(wanted, "row"), "line_texts")
+    likely, _ = split_by_keys(rows.select("row", "text"), "row", wanted)
+    texts = stored(likely.join(wanted, "row").dropDuplicates(["row"]), "line_texts")
     versions = stored(list_versions(texts.select("row", "text", "lines")).join(some, "content"), "line_versions")
     place = F.struct("first", "content")
     earliest = versions.groupBy("version").agg(
@@ -164,10 +165,11 @@ def remove_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     copies = near_copies(lines, firsts, rows).withColumn("near", F.lit(True))
     repeated = firsts.join(copies, "content", "left").where("n > 1 or near").select("content", "first", "near")
     gone = lines.select("row", "id", "line", "content").join(repeated, "content").where(F.col("near") | (F.struct("id", "row", "line") != F.col("first")))
-    removed = gone.groupBy("row").agg(F.collect_set("line").alias("_removed")).withColumnRenamed("row", "_row")
-    joined = df.withColumn("_at", row).join(removed, F.col("_at") == F.col("_row"), "left")
+    removed = stored(gone.groupBy("row").agg(F.collect_set("line").alias("_removed")).withColumnRenamed("row", "_at"), "removed_lines")
+    likely, untouched = split_by_keys(df.withColumn("_at", row), "_at", removed)
+    joined = likely.join(removed, "_at", "left").unionByName(untouched.withColumn("_removed", F.lit(None).cast("array<long>")))
     shorter = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(_without(F.coalesce(F.col(text), F.lit("")), "_removed"))
-    return joined.withColumn(text, shorter).withColumn("lines_removed", F.coalesce(F.size("_removed"), F.lit(0))).drop("_at", "_row", "_removed")
+    return joined.withColumn(text, shorter).withColumn("lines_removed", F.coalesce(F.size("_removed"), F.lit(0))).drop("_at", "_removed")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
