@@ -16,7 +16,7 @@ from tradeflow.operators.integrity import (
 )
 from tradeflow.operators.mutations import assign_keys, delete_where, merge_upsert, update_where
 from tradeflow.operators.ordering import global_row_number, ntile_of, paginate, top_n_with_ties
-from tradeflow.operators.reshape import pivot_by_lookup, pivot_counts, unpivot_non_null
+from tradeflow.operators.reshape import pivot_counts, unpivot_non_null
 from tradeflow.operators.subqueries import at_most_all, equal_to_minimum
 
 
@@ -72,12 +72,6 @@ def test_pivot_counts_zero_cells_and_unlisted_groups(spark):
         pivot_counts(df, ["m"], "c", [2, 3], ["x", "x"])
 
 
-def test_pivot_by_lookup(spark):
-    long = spark.createDataFrame([("m1", 1, 4), ("m1", 2, 5), ("m2", 2, 6)], "m string, k int, n long")
-    out = {r.m: (r["a`b"], r.b) for r in pivot_by_lookup(long, "m", "k", "n", [1, 2], ["a`b", "b"]).collect()}
-    assert out == {"m1": (4, 5), "m2": (0, 6)}
-
-
 def test_unpivot_drops_nulls_keeps_empty(spark):
     df = spark.createDataFrame([(1, "a", None, "", "d")], "id int, c1 string, c2 string, c3 string, c4 string")
     rows = unpivot_non_null(df, ["id"], {c: c for c in ("c1", "c2", "c3", "c4")}, "col", "val").collect()
@@ -147,3 +141,12 @@ def test_type_violations_on_text_rows(spark):
     )
     got = type_violations(rows, "rooms", "id", {"price": "decimal(15,2)", "opened": "date"}).collect()
     assert sorted((r.row_id, r.column_name) for r in got) == [("2", "opened"), ("2", "price")]
+
+
+def test_row_numbers_and_keys_stay_dense_beyond_the_range_sample(spark):
+    rows = spark.range(400_000).select(
+        F.xxhash64("id").alias("k"), "id", F.concat(F.lit("row "), F.col("id").cast("string")).alias("label")
+    )
+    for numbered in (global_row_number(rows, [F.col("k"), F.col("id")], "n"), assign_keys(rows, "n", [F.col("k"), F.col("id")], 0)):
+        found = numbered.select("n", "label").agg(F.min("n"), F.max("n"), F.countDistinct("n"), F.count("label")).first()
+        assert tuple(found) == (1, 400_000, 400_000, 400_000)

@@ -22,7 +22,6 @@ def global_row_number(
     order: Sequence[Column],
     name: str = "row_number",
     partitions: int | None = None,
-    materialize: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``, dense and gap-free.
 
@@ -32,27 +31,22 @@ def global_row_number(
     it, computed from one small count per partition and joined back by broadcast (its size is the
     number of partitions).
 
-    With ``materialize`` the numbered rows are written once to the session's checkpoint folder
-    (``DataFrame.checkpoint``), so a caller that uses the positions several times (self-joins on
-    position, per-group aggregates) reads stored positions instead of repeating the range sort.
+    The sorted rows are stored in the session's checkpoint folder before they are counted. Range limits
+    are drawn from a sample, so sorting anew for the count could cut the partitions elsewhere.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ranged = df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_go_mid", F.monotonically_increasing_id()).select(
-        "*",
-        F.shiftright(F.col("_go_mid"), _PART_BITS).alias("_go_part"),
-        (F.col("_go_mid") - F.shiftleft(F.shiftright(F.col("_go_mid"), _PART_BITS), _PART_BITS)).alias("_go_local"),
-    )
+    numbered = ranged.withColumn("_go_mid", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(F.col("_go_mid"), _PART_BITS)
+    tagged = numbered.withColumns({"_go_part": part, "_go_local": F.col("_go_mid") - F.shiftleft(part, _PART_BITS)})
     sizes = tagged.groupBy("_go_part").agg(F.count(F.lit(1)).alias("_go_size"))
     offsets = sizes.select(
         "_go_part",
         (F.sum("_go_size").over(W.orderBy("_go_part").rowsBetween(W.unboundedPreceding, -1))).alias("_go_offset"),
     )
-    numbered = tagged.join(F.broadcast(offsets), "_go_part").withColumn(
-        name, F.coalesce(F.col("_go_offset"), F.lit(0)) + F.col("_go_local") + 1
-    )
-    numbered = numbered.drop("_go_mid", "_go_part", "_go_local", "_go_offset")
-    return numbered.checkpoint(eager=True) if materialize else numbered
+    placed = tagged.join(F.broadcast(offsets), "_go_part")
+    position = F.coalesce(F.col("_go_offset"), F.lit(0)) + F.col("_go_local") + 1
+    return placed.withColumn(name, position).drop("_go_mid", "_go_part", "_go_local", "_go_offset")
 
 
 def neighbours(

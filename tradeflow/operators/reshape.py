@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 
 def pivot_counts(
@@ -29,56 +28,6 @@ def pivot_counts(
     return df.groupBy(*rows).agg(*cells)
 
 
-def pivot_sums(
-    df: DataFrame, rows: Sequence[str], key: str, measure: str, values: Sequence, labels: Sequence[str], fill=0
-) -> DataFrame:
-    """Sum ``measure`` per ``rows`` group and per listed ``key`` value, with ``fill`` for empty cells."""
-    if len(values) != len(labels):
-        raise ValueError("values and labels must have the same length")
-    if len(set(labels)) != len(labels):
-        raise ValueError("pivot labels must be distinct")
-    wide = df.groupBy(*rows).pivot(key, list(values)).agg(F.sum(measure))
-    renamed = wide.toDF(*rows, *labels)
-    return renamed.fillna(fill, subset=list(labels)) if fill is not None else renamed
-
-
-def pivot_by_lookup(
-    long: DataFrame, row: str, key: str, measure: str, values: Sequence, labels: Sequence[str], fill=0,
-    extra: Sequence[Column] = (),
-) -> DataFrame:
-    """Wide pivot of a long table that already has one ``measure`` per (``row``, ``key``).
-
-    Each row's cells are gathered into one map from label to value and turned into a single struct
-    with one field per label, which is then expanded into columns named by the labels. Planning one
-    struct instead of one expression per column keeps pivots with thousands of columns cheap. Keys
-    not listed are dropped by an inner join with the (key, label) table, whose size is the number of
-    columns, so it is broadcast. ``extra`` aggregates (such as a label of the row) sit beside them.
-    """
-    if len(values) != len(labels):
-        raise ValueError("values and labels must have the same length")
-    if len(set(labels)) != len(labels):
-        raise ValueError("pivot labels must be distinct")
-    if len(set(values)) != len(values):
-        raise ValueError("pivot keys must be distinct")
-    spark = long.sparkSession
-    key_type = long.schema[key].dataType
-    label_of = spark.createDataFrame(
-        list(zip(values, labels)), StructType([StructField(key, key_type), StructField("_label", StringType())])
-    )
-    cells = long.join(F.broadcast(label_of), key).groupBy(row).agg(
-        F.map_from_entries(F.collect_list(F.struct("_label", measure))).alias("_cells"), *extra
-    )
-    schema = StructType([StructField(lab, long.schema[measure].dataType) for lab in labels])
-    kept = [c for c in cells.columns if c != "_cells"]
-    wide = cells.select(*kept, F.from_json(F.to_json("_cells"), schema).alias("_wide")).select(*kept, "_wide.*")
-    if fill is None:
-        return wide
-    # Filling without a column list is one pass over the schema; a list of thousands of names is
-    # resolved one by one. The list is only needed when a kept column could also be filled.
-    shielded = all(not isinstance(cells.schema[c].dataType, NumericType) for c in kept)
-    return wide.fillna(fill) if shielded else wide.fillna(fill, subset=list(labels))
-
-
 def unpivot_non_null(
     df: DataFrame, ids: Sequence[str], columns: dict[str, str | Column], name_col: str, value_col: str
 ) -> DataFrame:

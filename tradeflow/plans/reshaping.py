@@ -3,13 +3,11 @@ and per-city customer lists."""
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.dates import format_dmy
-from tradeflow.operators.reshape import pivot_by_lookup, pivot_counts, unpivot_non_null
+from tradeflow.operators.reshape import pivot_counts, unpivot_non_null
 from tradeflow.sources.tables import read_table
 
 MONTHLY_INVOICE_COUNTS_PIVOT_SQL = """
@@ -70,35 +68,6 @@ def customer_month_invoice_counts(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def customer_invoice_pivot_dynamic(spark: SparkSession, tables_dir: str, max_columns: int = 10_000) -> DataFrame:
-    """Invoice counts per invoiced month, one column per customer named by the customer's name.
-
-    Every customer gets a column, buyers or not; columns follow customer id order. A name held by
-    several customers is suffixed with ``#<id>`` so labels stay distinct. Rows carry the month as a
-    date (``invoice_month``, the sort key) and as ``dd.MM.yyyy`` text. The column list is read once
-    and is limited to ``max_columns``; beyond that, use ``customer_month_invoice_counts``, the same
-    numbers in long form.
-    """
-    customers = read_table(spark, tables_dir, "customers", "customer_id", "customer_name")
-    keys = customers.orderBy("customer_id").limit(max_columns + 1).collect()
-    if len(keys) > max_columns:
-        raise ValueError(
-            f"more than {max_columns} customers; a pivot that wide is not supported, use the long form"
-        )
-    names = [r.customer_name if r.customer_name is not None else str(r.customer_id) for r in keys]
-    uses = Counter(names)
-    labels = [f"{n} #{r.customer_id}" if uses[n] > 1 else n for n, r in zip(names, keys)]
-    invoices = read_table(spark, tables_dir, "invoices", "customer_id", "invoice_date")
-    counts = invoices.groupBy(F.trunc("invoice_date", "month").alias("invoice_month"), "customer_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    wide = pivot_by_lookup(
-        counts, "invoice_month", "customer_id", "n", [r.customer_id for r in keys], labels, fill=0,
-        extra=[F.first(format_dmy("invoice_month")).alias("month_label")],
-    )
-    return wide.orderBy("invoice_month")
-
-
 CUSTOMER_ADDRESSES_UNPIVOT_SQL = """
 SELECT customer_id, customer_name, address_column, address FROM (
   UNPIVOT (SELECT customer_id, customer_name, delivery_address_line1, delivery_address_line2, postal_address_line1,

@@ -351,7 +351,7 @@ g AS (SELECT l.stock_item_id, CAST(sum(l.quantity) AS BIGINT) AS total_quantity,
              CAST(sum(l.quantity * l.unit_price) AS DECIMAL(38,2)) AS total_amount, count(*) AS line_count,
              min(i.invoice_date) AS first_sale_date, max(i.invoice_date) AS last_sale_date
       FROM l JOIN invoices i USING (invoice_id) GROUP BY 1),
-s AS (SELECT sum(total_amount) AS grand FROM g)
+s AS (SELECT sum(total_amount) AS grand FROM g SEMI JOIN stock_items USING (stock_item_id))
 SELECT si.stock_item_id, si.stock_item_name, g.total_quantity, g.total_amount,
        CAST(coalesce(g.line_count, 0) AS BIGINT) AS line_count, g.first_sale_date, g.last_sale_date,
        CAST(g.total_amount AS DOUBLE) / CAST(s.grand AS DOUBLE) AS revenue_share
@@ -360,7 +360,10 @@ FROM stock_items si LEFT JOIN g USING (stock_item_id) CROSS JOIN s
 
 
 def stock_item_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per stock item, lifetime quantity, revenue, lines, first and last sale, and revenue share."""
+    """Per stock item, lifetime quantity, revenue, lines, first and last sale, and revenue share.
+
+    Shares are of the sales of all items in ``stock_items``, so they add up to 1.
+    """
     lines = invoice_lines_by_invoice(spark, tables_dir, "stock_item_id")
     invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "invoice_date")
     per_item = lines.join(invoices, "invoice_id").groupBy("stock_item_id").agg(
@@ -370,8 +373,8 @@ def stock_item_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("invoice_date").alias("first_sale_date"),
         F.max("invoice_date").alias("last_sale_date"),
     )
-    grand = per_item.agg(F.sum("total_amount").cast("double")).scalar()
     items = read_table(spark, tables_dir, "stock_items", "stock_item_id", "stock_item_name")
+    grand = per_item.join(items, "stock_item_id", "left_semi").agg(F.sum("total_amount").cast("double")).scalar()
     return items.join(per_item, "stock_item_id", "left").select(
         "stock_item_id",
         "stock_item_name",

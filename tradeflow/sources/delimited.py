@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 # and the next quote closes it (a doubled quote closes and reopens). A field is a run of characters
 # other than comma and quote, and of quoted stretches; in the last field an unclosed stretch runs to
 # the end of the line. A line holds exactly two fields when it matches this pattern.
-_FIELD = r'((?:[^,"]|"[^"]*")*)'
-_LAST_FIELD = r'((?:[^,"]|"[^"]*")*(?:"[^"]*)?)'
+# Possessive repeats keep long lines from using up the stack.
+_FIELD = r'((?:[^,"]++|"[^"]*+")*+)'
+_LAST_FIELD = r'((?:[^,"]++|"[^"]*+")*+(?:"[^"]*+)?+)'
 TWO_FIELDS = f"^{_FIELD},{_LAST_FIELD}$"
 DECIMAL_INTEGER = r"^-?[0-9]+$"
 
@@ -51,6 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         spark.read.schema(schema)
         .options(header="false", sep=",", quote='"', escape='"', multiLine="true", mode="FAILFAST", encoding="UTF-8")
         .option("nullValue", _NO_TEXT)
+        .option("lineSep", "\n")
         .csv(path)
     )
 
@@ -58,8 +60,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def unquote(field: Column) -> Column:
     """A parsed field's value: a field that starts and ends with a quote loses both and has doubled
     quotes undone; any other field is kept as written."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), '""', '"')
+    return F.when(field.rlike(r'(?s)^".*"\z'), inner).otherwise(field)
 
 
 def body_lines(files: DataFrame, body: str = "body") -> DataFrame:

@@ -26,8 +26,10 @@ _TEXT_ITEM = StructType(
     + [StructField("Package", StructType([StructField(f, StringType()) for f in PACKAGE_FIELDS]))]
     + [StructField(f, StringType()) for f in ITEM_FIELDS if f != "SupplierID"]
 )
+# Documents are parsed inside an added outer element, which shows a second root or text beside the root.
+_ROOT = StructType([StructField(ROW_TAG, ArrayType(_TEXT_ITEM))])
 DOCUMENT_SCHEMA = StructType(
-    [StructField(ROW_TAG, ArrayType(_TEXT_ITEM)), StructField(CORRUPT, StringType())]
+    [StructField(ROOT_TAG, ArrayType(_ROOT)), StructField("_VALUE", StringType()), StructField(CORRUPT, StringType())]
 )
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -57,9 +59,10 @@ def _typed(text: Column, spark_type: str) -> Column:
     return F.trim(text).try_cast(spark_type)
 
 
-# The document element must be StockItems: optional byte-order mark, XML declaration and comments
-# may come first.
-ROOT_PATTERN = r"^\x{FEFF}?\s*(<\?xml[^?]*\?>\s*)?(<!--(?s:.)*?-->\s*)*<" + ROOT_TAG + r"[\s/>]"
+# What may stand before the document element: byte-order mark, XML declaration, processing
+# instructions, comments and a document type, which may hold declarations in brackets.
+PROLOG = r"(?s)^\x{FEFF}?\s*+(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>)\s*+)*+"
+ROOT_PATTERN = PROLOG + "<" + ROOT_TAG + r"[\s/>]"
 
 
 def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
@@ -67,11 +70,13 @@ def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
 
     ``feed_root`` is true when the document element is ``StockItems``; items are read only then.
     """
-    doc = F.from_xml(F.col(body), DOCUMENT_SCHEMA, _PARSE_OPTIONS)
-    parsed = files.withColumn("_doc", doc)
-    return parsed.withColumn("well_formed", F.col(f"_doc.{CORRUPT}").isNull() & F.col(body).isNotNull()).withColumn(
+    inner = F.concat(F.lit("<document>"), F.regexp_replace(F.col(body), PROLOG, ""), F.lit("</document>"))
+    parsed = files.withColumn("_doc", F.from_xml(inner, DOCUMENT_SCHEMA, _PARSE_OPTIONS)).withColumn(
         "feed_root", F.coalesce(F.col(body).rlike(ROOT_PATTERN), F.lit(False))
     )
+    one_root = (F.size(f"_doc.{ROOT_TAG}") == 1) & (F.trim(F.regexp_replace(F.coalesce("_doc._VALUE", F.lit("")), r"\s", "")) == "")
+    readable = F.col(f"_doc.{CORRUPT}").isNull() & F.col(body).isNotNull()
+    return parsed.withColumn("well_formed", readable & (~F.col("feed_root") | F.coalesce(one_root, F.lit(False))))
 
 
 def shred_items(parsed: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
@@ -80,7 +85,7 @@ def shred_items(parsed: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> Data
     Adds ``complete``: true when no field is NULL.
     """
     items = parsed.where("well_formed AND feed_root").select(
-        *keep, F.posexplode(f"_doc.{ROW_TAG}").alias("_pos", "_item")
+        *keep, F.posexplode(F.get(F.col(f"_doc.{ROOT_TAG}"), F.lit(0))[ROW_TAG]).alias("_pos", "_item")
     )
     cols = [F.col("_item._Name").alias("stock_item_name")]
     cols += [_typed(F.col(f"_item.{path}"), t).alias(name) for name, (path, t) in ITEM_COLUMNS.items()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,19 +41,26 @@ def _folded_version(folder: str, batch_id: int) -> str:
     return f"{folder}_folded/{BATCH_COLUMN}={batch_id}"
 
 
+def _read_if_written(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table in ``folder``, or None if the folder does not exist; other errors are raised."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: StructType) -> DataFrame:
     """Newest row per key (``max_by`` on the batch id); empty if nothing was written yet.
 
     Reads the last folded version (see :func:`fold_batches`) and only the batch folders after it.
     """
-    try:
-        versions = spark.read.parquet(folder)
-    except Exception:
+    versions = _read_if_written(spark, folder)
+    if versions is None:
         return spark.createDataFrame([], schema)
-    try:
-        folded_at = spark.read.parquet(_folded_marker(folder)).first()[BATCH_COLUMN]
-    except Exception:
-        folded_at = None
+    marker = _read_if_written(spark, _folded_marker(folder))
+    folded_at = marker.first()[BATCH_COLUMN] if marker is not None else None
     if folded_at is not None:
         base = spark.read.parquet(_folded_version(folder, folded_at)).withColumn(BATCH_COLUMN, F.lit(folded_at))
         versions = versions.where(F.col(BATCH_COLUMN) > folded_at).unionByName(base)
