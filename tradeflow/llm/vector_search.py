@@ -153,7 +153,9 @@ def build_index(vectors: DataFrame, key: str, vector: str, copies: int) -> DataF
             }
         )
 
+    tasks = max(1, shards.agg(F.sum("shards")).first()[0] or 0)  # small as they are, graphs take long to build: one a task
     dealt = points.join(shards, "dimensions").withColumn("shard", F.pmod(F.xxhash64("vector"), "shards").cast("int"))
+    dealt = dealt.repartition(tasks, "dimensions", "shard")
     schema = "dimensions int, shard int, shards int, vectors array<float>, ids array<array<long>>, layers array<array<int>>, entry int"
     return stored(dealt.groupBy("dimensions", "shard").applyInPandas(build, schema), "vector_index")
 
