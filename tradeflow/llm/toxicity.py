@@ -53,7 +53,7 @@ def subsequences(words: Vocabulary) -> list[tuple[np.ndarray, np.ndarray, float]
     for second, third in GAPS:
         at = np.flatnonzero(word[third - 1 :] == word[: len(word) - third + 1]) if len(word) >= third else np.empty(0, np.int64)
         found = ((x[at] | x[at + second] << 8 | x[at + third] << 16) * np.uint32(2654435761)) >> np.uint32(32 - _BITS)
-        out.append((found, word[at], DECAY ** (third + 1)))
+        out.append((found, word[at].astype(np.int32), DECAY ** (third + 1)))
     return out
 
 
@@ -120,17 +120,19 @@ def train_model(texts: pa.Array, toxic: np.ndarray, landmarks: int = 96, rounds:
     chosen = np.unique(np.concatenate([np.argsort(-contrast, kind="stable")[:landmarks], np.argsort(-good, kind="stable")[:landmarks]]))
     found = subsequences(words)
     norm = np.sqrt(sum(d * d * np.bincount(w, minlength=len(words)) for _, w, d in found) + 1e-12)
-    spans = np.zeros((len(chosen), 1 << _BITS), np.float32)
-    for j, landmark in enumerate(chosen):
-        for f, w, d in found:
-            a, b = np.searchsorted(w, [landmark, landmark + 1])
-            np.add.at(spans[j], f[a:b], d / norm[landmark])
+    of_landmarks = [(f[here], w[here], d) for f, w, d in found if (here := np.isin(w, chosen)).any()]
+    used = np.unique(np.concatenate([f for f, _, _ in of_landmarks]))
+    column = np.full(1 << _BITS, len(used), np.int32)  # the last column is for subsequences of no landmark
+    column[used] = np.arange(len(used))
+    spans = np.zeros((len(chosen), len(used) + 1), np.float32)
+    for f, w, d in of_landmarks:
+        np.add.at(spans, (np.searchsorted(chosen, w), column[f]), d / norm[w])
 
     def kernel(some: np.ndarray) -> np.ndarray:
         """Similarities of some words, in ascending order, with all landmarks."""
         place = np.full(len(words), -1)
         place[some] = np.arange(len(some))
-        parts = [(f[here], place[w[here]], d) for f, w, d in found if (here := place[w] >= 0).any()]
+        parts = [(column[f[here]], place[w[here]], d) for f, w, d in found if (here := place[w] >= 0).any()]
         columns = [sum(d * np.bincount(w, span[f], len(some)) for f, w, d in parts) for span in spans]
         return np.column_stack(columns) / norm[some, None]
 
@@ -157,7 +159,8 @@ def train_model(texts: pa.Array, toxic: np.ndarray, landmarks: int = 96, rounds:
         y = np.where(times[some] > 0, 1.0, -1.0)
         cost = np.where(y > 0, times[some] / max(times.sum(), 1), 1 / max(int((y < 0).sum()), 1))
         fitted = _fit_machine(mapped, y, cost)
-        weights = (project @ fitted[:-1]).astype(np.float32) @ spans
+        weights = np.zeros(1 << _BITS, np.float32)
+        weights[used] = ((project @ fitted[:-1]) @ spans)[:-1]
         score = word_scores(words, weights)
     return ToxicityModel(weights, *_fit_chances(text_scores(words, score), toxic.astype(float)))
 
@@ -183,7 +186,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, texts_per_label: int = 1200) -> ToxicityModel:
+def learn_toxicity(documents: DataFrame, labels: DataFrame, texts_per_label: int = 500) -> ToxicityModel:
     """A model from at most ``texts_per_label`` whole documents of each label, none of them held out.
 
     Chances are then corrected for how common each label is among all labelled documents.
