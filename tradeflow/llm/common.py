@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.context import new_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2000
 
 
