@@ -246,11 +246,11 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(df: DataFrame, key: str, text: str, model: bytes, add_end: bool = True) -> DataFrame:
+def encode_texts(df: DataFrame, key: str, text: str, model: bytes, add_end: bool = True, decode: bool = False) -> DataFrame:
     """Per row of ``df``: ``key``, ``ids``, and ``span_starts`` and ``span_ends`` in source bytes.
 
     A null text counts as empty. With ``add_end`` the end id follows every text, with an empty span at
-    the text's end. Repeated rows give repeated rows; columns other than ``key`` and ``text`` are left
+    the text's end. With ``decode`` the text that the ids give back follows as ``decoded``. Repeated rows give repeated rows; columns other than ``key`` and ``text`` are left
     out, so they can't clash.
     """
 
@@ -265,11 +265,14 @@ def encode_texts(df: DataFrame, key: str, text: str, model: bytes, add_end: bool
                 sizes = sizes + 1
             offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
             lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (ids, starts, ends)]
+            if decode:
+                lists.append(pa.array([codec.decode(ids[a:b].tolist()) for a, b in pairwise(offsets.to_pylist())], pa.string()))
             yield pa.RecordBatch.from_arrays([part.column(0), *lists], names=names)
 
     rows = df.select(F.col(key), F.col(text).cast("string"))
-    names = [key, *(f.name for f in PIECE_COLUMNS)]
-    return rows.mapInArrow(encode, T.StructType([rows.schema[0], *PIECE_COLUMNS]))
+    columns = [rows.schema[0], *PIECE_COLUMNS, *([T.StructField("decoded", T.StringType())] if decode else [])]
+    names = [c.name for c in columns]
+    return rows.mapInArrow(encode, T.StructType(columns))
 
 
 def decode_ids(df: DataFrame, ids: str, name: str, model: bytes) -> DataFrame:
@@ -299,8 +302,8 @@ def _codec(model: bytes) -> Codec:
 def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text these decode to."""
     model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = encode_texts(read_table(spark, tables_dir, "documents", "doc_id", "text"), "doc_id", "text", model)
-    return decode_ids(encoded, "ids", "decoded", model).select(
+    encoded = encode_texts(read_table(spark, tables_dir, "documents", "doc_id", "text"), "doc_id", "text", model, decode=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
