@@ -28,7 +28,8 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
 def slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the text in ``column`` takes about ``SLICE_BYTES`` a slice.
 
-    A slice holds whole rows, one at least, so a very long text is a slice of its own.
+    A slice holds whole rows, one at least, so a very long text is a slice of its own. Arrow keeps the
+    memory of earlier batches for later use; it is given back, as workers stay alive between tasks.
     """
     for batch in batches:
         sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_pylist()
@@ -40,6 +41,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.Record
             held += size
         if len(sizes) > start:
             yield batch.slice(start)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def training_fold(key: Column) -> Column:
