@@ -17,18 +17,20 @@ values = st.lists(st.one_of(st.none(), st.integers(min_value=-5, max_value=5)),
 def test_positions_neighbours_and_tiles(spark, vals, parts, tiles):
     df = spark.createDataFrame(list(enumerate(vals)), "id long, v int")
     order = [F.col("v").asc_nulls_first(), F.col("id").asc()]
-    mine = neighbours(global_row_number(df, order, "pos", partitions=parts), "pos", "id", {"prev": ("id", -1), "next": ("id", 1)})
+    numbered = global_row_number(df, order, "pos", partitions=parts)
+    mine = neighbours(numbered, "pos", {"prev": ("id", -1), "next": ("id", 1), "back": ("id", -2)}, bucket_rows=parts)
     total = F.lit(len(vals))
-    got = {r.id: (r.pos, r.prev, r.next, r.t) for r in mine.withColumn("t", ntile_of(F.col("pos"), total, tiles)).collect()}
+    got = {r.id: (r.pos, r.prev, r.next, r.back, r.t) for r in mine.withColumn("t", ntile_of(F.col("pos"), total, tiles)).collect()}
     w = W.orderBy(*order)
     ref = df.select(
         "id",
         F.row_number().over(w).alias("pos"),
         F.lag("id").over(w).alias("prev"),
         F.lead("id").over(w).alias("next"),
+        F.lag("id", 2).over(w).alias("back"),
         F.ntile(tiles).over(w).alias("t"),
     )
-    assert got == {r.id: (r.pos, r.prev, r.next, r.t) for r in ref.collect()}
+    assert got == {r.id: (r.pos, r.prev, r.next, r.back, r.t) for r in ref.collect()}
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -50,18 +50,25 @@ def global_row_number(
 
 
 def neighbours(
-    numbered: DataFrame, pos: str, key: str, values: dict[str, tuple[str, int]]
+    numbered: DataFrame, pos: str, values: dict[str, tuple[str, int]], bucket_rows: int = 100_000
 ) -> DataFrame:
     """Attach values of rows at other positions: ``values[out] = (column, offset)``.
 
     ``offset`` +1 is the next row, -1 the previous, -2 two rows back; missing neighbours are NULL.
-    Each lookup is an equi-join on position, so it partitions like any join.
+    Positions must be dense. They are cut into buckets of ``bucket_rows``, and the rows near a border
+    are copied into the next bucket too, so one shuffle by bucket serves all lookups.
     """
-    out = numbered
-    for alias, (column, offset) in values.items():
-        other = numbered.select((F.col(pos) - offset).alias(pos), F.col(column).alias(alias))
-        out = out.join(other, pos, "left")
-    return out
+    reach = max(abs(offset) for _, offset in values.values())
+    bucket = lambda shift: F.floor((F.col(pos) + shift) / max(bucket_rows, reach))
+    copies = numbered.withColumn("_bucket", F.explode(F.array_distinct(F.array(bucket(-reach), bucket(0), bucket(reach)))))
+    near = W.partitionBy("_bucket").orderBy(pos)
+    found = copies.withColumns(
+        {
+            alias: (F.lead(column, offset) if offset > 0 else F.lag(column, -offset)).over(near)
+            for alias, (column, offset) in values.items()
+        }
+    )
+    return found.where(F.col("_bucket") == bucket(0)).drop("_bucket")
 
 
 def ntile_of(position: Column, total: Column, tiles: int) -> Column:

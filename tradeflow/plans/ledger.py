@@ -1,4 +1,4 @@
-"""Customer ledger reports: monthly statements with running balances, and statement dates."""
+"""Customer ledger reports: statements, credit exposure, overdue balances and agreement with invoices."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.dates import generate_dates
 from tradeflow.functions.money import MONEY_SUM, money_sum
 from tradeflow.operators.dedup import drop_resent
+from tradeflow.plans.common import invoice_lines_by_invoice
 from tradeflow.sources.tables import read_table
 
 # Transaction types of the customer ledger.
@@ -142,3 +143,107 @@ def customer_credit_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
         "is_on_credit_hold",
         "last_payment_date",
     )
+
+
+INVOICE_LEDGER_RECONCILIATION_SQL = """
+WITH l AS (SELECT DISTINCT invoice_line_id, invoice_id, extended_price FROM invoice_lines),
+s AS (SELECT invoice_id, sum(extended_price) AS amount FROM l GROUP BY 1),
+t AS (SELECT DISTINCT customer_transaction_id, customer_id, invoice_id, transaction_amount FROM customer_transactions
+      WHERE transaction_type_id IN (1, 2) AND invoice_id IS NOT NULL),
+p AS (SELECT t.invoice_id, sum(t.transaction_amount) AS amount, count(*) AS n, bool_or(t.customer_id <> i.customer_id) AS other
+      FROM t LEFT JOIN invoices i USING (invoice_id) GROUP BY 1),
+j AS (SELECT coalesce(i.invoice_id, p.invoice_id) AS invoice_id, i.invoice_id IS NULL AS missing, p.n, p.other,
+             CASE WHEN i.invoice_id IS NOT NULL THEN coalesce(s.amount, 0) END AS invoiced, p.amount AS posted
+      FROM invoices i LEFT JOIN s ON s.invoice_id = i.invoice_id FULL JOIN p ON p.invoice_id = i.invoice_id)
+SELECT invoice_id, CAST(invoiced AS DECIMAL(38,2)) AS invoiced_amount, CAST(posted AS DECIMAL(38,2)) AS posted_amount,
+       CAST(coalesce(posted, 0) - coalesce(invoiced, 0) AS DECIMAL(38,2)) AS difference,
+       CASE WHEN missing THEN 'no_invoice' WHEN n IS NULL THEN 'not_posted' WHEN other THEN 'wrong_customer'
+            WHEN coalesce(posted, 0) <> coalesce(invoiced, 0) THEN 'amount_differs' ELSE 'matched' END AS status
+FROM j
+"""
+
+
+def invoice_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per invoice: the amount invoiced with tax, the amount posted to the ledger, and how they agree.
+
+    Postings of unknown invoices are listed as well. ``status`` names the first fault found:
+    ``no_invoice``, ``not_posted``, ``wrong_customer``, ``amount_differs``, or else ``matched``.
+    """
+    zero = F.lit(0).cast(MONEY_SUM)
+    invoiced = invoice_lines_by_invoice(spark, tables_dir, "extended_price").groupBy("invoice_id").agg(
+        money_sum("extended_price").alias("_invoiced")
+    )
+    invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "customer_id").join(invoiced, "invoice_id", "left")
+    postings = read_table(
+        spark, tables_dir, "customer_transactions",
+        "customer_transaction_id", "customer_id", "transaction_type_id", "invoice_id", "transaction_amount",
+    ).where(F.col("transaction_type_id").isin(INVOICE, CREDIT_NOTE) & F.col("invoice_id").isNotNull())
+    posted = drop_resent(postings, "customer_transaction_id").groupBy("invoice_id").agg(
+        money_sum("transaction_amount").alias("posted_amount"),
+        F.min("customer_id").alias("_low"),
+        F.max("customer_id").alias("_high"),
+        F.lit(True).alias("_posted"),
+    )
+    both = invoices.withColumn("_known", F.lit(True)).join(posted, "invoice_id", "full")
+    amount = F.when(F.col("_known"), F.coalesce("_invoiced", zero))
+    difference = F.coalesce("posted_amount", zero) - F.coalesce(amount, zero)
+    status = (
+        F.when(F.col("_known").isNull(), "no_invoice")
+        .when(F.col("_posted").isNull(), "not_posted")
+        .when((F.col("_low") != F.col("customer_id")) | (F.col("_high") != F.col("customer_id")), "wrong_customer")
+        .when(difference != 0, "amount_differs")
+        .otherwise("matched")
+    )
+    return both.select(
+        "invoice_id", amount.alias("invoiced_amount"), "posted_amount", difference.cast(MONEY_SUM).alias("difference"), status.alias("status")
+    )
+
+
+CUSTOMER_RECEIVABLES_AGEING_SQL = """
+WITH t AS (SELECT DISTINCT customer_transaction_id, customer_id, transaction_date, outstanding_balance AS open
+           FROM customer_transactions WHERE transaction_date <= DATE '2016-05-31' AND outstanding_balance <> 0),
+d AS (SELECT t.customer_id, c.customer_name, t.open, t.transaction_date + coalesce(c.payment_days, 0) AS due
+      FROM t LEFT JOIN customers c USING (customer_id)),
+a AS (SELECT *, DATE '2016-05-31' - due AS late FROM d)
+SELECT customer_id, customer_name,
+       CAST(coalesce(sum(open) FILTER (WHERE late <= 0), 0) AS DECIMAL(38,2)) AS not_due,
+       CAST(coalesce(sum(open) FILTER (WHERE late BETWEEN 1 AND 30), 0) AS DECIMAL(38,2)) AS overdue_1_30,
+       CAST(coalesce(sum(open) FILTER (WHERE late BETWEEN 31 AND 60), 0) AS DECIMAL(38,2)) AS overdue_31_60,
+       CAST(coalesce(sum(open) FILTER (WHERE late BETWEEN 61 AND 90), 0) AS DECIMAL(38,2)) AS overdue_61_90,
+       CAST(coalesce(sum(open) FILTER (WHERE late > 90), 0) AS DECIMAL(38,2)) AS overdue_over_90,
+       CAST(sum(open) AS DECIMAL(38,2)) AS total_open, min(due) AS oldest_due_date
+FROM a GROUP BY 1, 2
+"""
+
+
+def customer_receivables_ageing(spark: SparkSession, tables_dir: str, as_of: str = "2016-05-31") -> DataFrame:
+    """What customers owe on ``as_of``: open balances not yet due, and overdue by 30, 60, 90 and more days.
+
+    Open items are summed per customer and day before they meet the customers' payment terms.
+    """
+    day = F.lit(as_of).cast("date")
+    items = drop_resent(
+        read_table(
+            spark, tables_dir, "customer_transactions",
+            "customer_transaction_id", "customer_id", "transaction_date", "outstanding_balance",
+        ).where((F.col("transaction_date") <= day) & (F.col("outstanding_balance") != 0)),
+        "customer_transaction_id",
+    )
+    daily = items.groupBy("customer_id", "transaction_date").agg(money_sum("outstanding_balance").alias("_open"))
+    customers = read_table(spark, tables_dir, "customers", "customer_id", "customer_name", "payment_days")
+    due = F.date_add("transaction_date", F.coalesce("payment_days", F.lit(0)))
+    dated = daily.join(customers, "customer_id", "left").withColumn("_due", due).withColumn("_late", F.date_diff(day, "_due"))
+
+    def owed(when: F.Column) -> F.Column:
+        return F.coalesce(money_sum(F.when(when, F.col("_open"))), F.lit(0).cast(MONEY_SUM))
+
+    late = F.col("_late")
+    return dated.groupBy("customer_id", "customer_name").agg(
+        owed(late <= 0).alias("not_due"),
+        owed(late.between(1, 30)).alias("overdue_1_30"),
+        owed(late.between(31, 60)).alias("overdue_31_60"),
+        owed(late.between(61, 90)).alias("overdue_61_90"),
+        owed(late > 90).alias("overdue_over_90"),
+        money_sum("_open").alias("total_open"),
+        F.min("_due").alias("oldest_due_date"),
+    )

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.dates import format_dmy, long_date_ru, month_name_ru, third_of_year
+from tradeflow.functions.money import mean_half_up
 from tradeflow.operators.dedup import drop_resent
 from tradeflow.operators.ordering import paginate
 from tradeflow.operators.subqueries import equal_to_minimum, exists_in, not_exists
-from tradeflow.plans.common import order_lines
+from tradeflow.plans.common import order_lines, order_lines_by_order
 from tradeflow.sources.tables import read_table
 
 AIR_FREIGHT_PURCHASE_ORDERS_SQL = """
@@ -140,6 +141,74 @@ def suppliers_without_purchase_orders(spark: SparkSession, tables_dir: str) -> D
     return not_exists(suppliers, po, "supplier_id")
 
 
+SUPPLIER_PURCHASE_LEAD_TIMES_SQL = """
+WITH p AS (SELECT supplier_id, lower(trim(delivery_method)) AS delivery_method, expected_delivery_date - order_date AS days
+           FROM purchase_orders),
+g AS (SELECT supplier_id, delivery_method, count(*) AS order_count, count(*) - count(days) AS undated_count,
+             min(days) AS min_lead_days, max(days) AS max_lead_days, CAST(sum(days) AS HUGEINT) AS s, count(days) AS c
+      FROM p GROUP BY 1, 2)
+SELECT g.supplier_id, g.delivery_method, s.supplier_name, g.order_count, g.undated_count, g.min_lead_days, g.max_lead_days,
+       CAST(CASE WHEN g.c > 0 THEN CAST(sign(g.s) * ((abs(g.s) * 2000000 + g.c) // (2 * g.c)) AS DECIMAL(38,0)) * 0.000001 END
+            AS DECIMAL(18,6)) AS avg_lead_days
+FROM g LEFT JOIN suppliers s USING (supplier_id)
+"""
+
+
+def supplier_purchase_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier and delivery method: days from ordering to expected delivery of purchase orders.
+
+    Methods are the same when equal after trimming blanks and ignoring case. Orders without an
+    expected date are counted in ``undated_count`` and left out of the other measures.
+    """
+    days = F.date_diff("expected_delivery_date", "order_date")
+    po = read_table(spark, tables_dir, "purchase_orders", "supplier_id", "delivery_method", "order_date", "expected_delivery_date")
+    grouped = po.groupBy("supplier_id", F.lower(F.trim("delivery_method")).alias("delivery_method")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.count_if(days.isNull()).alias("undated_count"),
+        F.min(days).alias("min_lead_days"),
+        F.max(days).alias("max_lead_days"),
+        mean_half_up(F.sum(days), F.count(days), 18).alias("avg_lead_days"),
+    )
+    suppliers = read_table(spark, tables_dir, "suppliers", "supplier_id", "supplier_name")
+    return grouped.join(suppliers, "supplier_id", "left").select(
+        "supplier_id", "delivery_method", "supplier_name", "order_count", "undated_count",
+        "min_lead_days", "max_lead_days", "avg_lead_days",
+    )
+
+
+CUSTOMERS_NEVER_DISCOUNTED_SQL = """
+WITH l AS (SELECT DISTINCT order_line_id, order_id, stock_item_id, unit_price FROM order_lines),
+d AS (SELECT o.customer_id, l.unit_price, s.unit_price AS list_price
+      FROM l JOIN customer_orders o USING (order_id) JOIN stock_items s ON s.stock_item_id = l.stock_item_id)
+SELECT c.customer_id, c.customer_name, (SELECT count(*) FROM d WHERE d.customer_id = c.customer_id) AS line_count
+FROM customers c
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.customer_id = c.customer_id AND (d.unit_price IS NULL OR d.unit_price < d.list_price))
+"""
+
+
+def customers_never_discounted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers all of whose order lines are priced at or above the item's present list price.
+
+    A line without a price leaves that unknown and drops its customer; customers without lines stay.
+    Lines are reduced to the lowest price per customer and item before they meet the list prices, so
+    a best seller has one row a customer there.
+    """
+    lines = order_lines_by_order(spark, tables_dir, "stock_item_id", "unit_price")
+    orders = read_table(spark, tables_dir, "customer_orders", "order_id", "customer_id")
+    paid = lines.join(orders, "order_id").groupBy("customer_id", "stock_item_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("unit_price").alias("_priced"), F.min("unit_price").alias("_lowest")
+    )
+    items = read_table(spark, tables_dir, "stock_items", "stock_item_id", "unit_price")
+    full_price = (F.col("_priced") == F.col("_n")) & (F.col("unit_price") <= F.col("_lowest"))
+    per_customer = paid.join(items, "stock_item_id").groupBy("customer_id").agg(
+        F.sum("_n").alias("_lines"), F.bool_and(F.coalesce(full_price, F.lit(False))).alias("_full_price")
+    )
+    customers = read_table(spark, tables_dir, "customers", "customer_id", "customer_name")
+    return customers.join(per_customer, "customer_id", "left").where(F.coalesce("_full_price", F.lit(True))).select(
+        "customer_id", "customer_name", F.coalesce("_lines", F.lit(0)).cast("bigint").alias("line_count")
+    )
+
+
 CHEAPEST_STOCK_ITEMS_SQL = """
 SELECT stock_item_id, stock_item_name, unit_price FROM stock_items
 WHERE unit_price = (SELECT min(unit_price) FROM stock_items)

@@ -121,15 +121,24 @@ GROUP BY c.delivery_city_id, ci.city_name
 """
 
 
-def city_customer_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivery city: customer count and comma-joined customer ids and names, in id order."""
+def city_customer_lists(spark: SparkSession, tables_dir: str, ids_per_piece: int = 10_000) -> DataFrame:
+    """Per delivery city: customer count and comma-joined customer ids and names, in id order.
+
+    Lists are joined per city and range of ``ids_per_piece`` ids first. What meets in one task for a
+    large city is then a few long pieces, already in order, instead of all its customers.
+    """
     customers = read_table(spark, tables_dir, "customers", "customer_id", "customer_name", "delivery_city_id").where(
         F.col("delivery_city_id").isNotNull()
     )
-    lists = customers.groupBy("delivery_city_id").agg(
-        F.count(F.lit(1)).alias("customer_count"),
-        F.expr("listagg(CAST(customer_id AS STRING), ',') WITHIN GROUP (ORDER BY customer_id)").alias("customer_ids"),
-        F.expr("listagg(customer_name, ',') WITHIN GROUP (ORDER BY customer_id)").alias("customer_names"),
+    pieces = customers.groupBy("delivery_city_id", F.floor(F.col("customer_id") / ids_per_piece).alias("_range")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr("listagg(CAST(customer_id AS STRING), ',') WITHIN GROUP (ORDER BY customer_id)").alias("_ids"),
+        F.expr("listagg(customer_name, ',') WITHIN GROUP (ORDER BY customer_id)").alias("_names"),
+    )
+    lists = pieces.groupBy("delivery_city_id").agg(
+        F.sum("_n").alias("customer_count"),
+        F.expr("listagg(_ids, ',') WITHIN GROUP (ORDER BY _range)").alias("customer_ids"),
+        F.expr("listagg(_names, ',') WITHIN GROUP (ORDER BY _range)").alias("customer_names"),
     )
     cities = read_table(spark, tables_dir, "cities", "city_id", "city_name")
     return lists.join(cities, F.col("delivery_city_id") == F.col("city_id"), "left").select(

@@ -175,19 +175,22 @@ FROM sp LEFT JOIN g USING (sale_year, sale_month)
 
 
 def monthly_low_volume_items_gap_filled(spark: SparkSession, tables_dir: str, max_quantity: int = 50) -> DataFrame:
-    """Low-volume item-months on the invoice calendar, with one zero filler row per month without any."""
-    spine = invoice_month_spine(spark, tables_dir)
-    groups = _low_volume_groups(spark, tables_dir, max_quantity).withColumn("_hit", F.lit(True))
-    joined = spine.join(groups, ["sale_year", "sale_month"], "left")
-    filler = F.col("_hit").isNull()
-    return joined.select(
-        "sale_year",
-        "sale_month",
-        "stock_item_id",
-        F.when(filler, F.lit(0).cast(MONEY_SUM)).otherwise(F.col("total_amount")).alias("total_amount"),
-        "first_sale_date",
-        F.when(filler, F.lit(0).cast("bigint")).otherwise(F.col("total_quantity")).alias("total_quantity"),
+    """Low-volume item-months on the invoice calendar, with one zero filler row per month without any.
+
+    The item-months are stored once, then kept to the calendar and searched for months without any.
+    Only lists of months are broadcast, so the item-months are never shuffled by month.
+    """
+    month = ["sale_year", "sale_month"]
+    spine = invoice_month_spine(spark, tables_dir).select(*month)
+    groups = _low_volume_groups(spark, tables_dir, max_quantity).checkpoint()
+    fillers = spine.join(F.broadcast(groups.select(*month).distinct()), month, "left_anti").select(
+        *month,
+        F.lit(None).cast("bigint").alias("stock_item_id"),
+        F.lit(0).cast(MONEY_SUM).alias("total_amount"),
+        F.lit(None).cast("date").alias("first_sale_date"),
+        F.lit(0).cast("bigint").alias("total_quantity"),
     )
+    return groups.join(F.broadcast(spine), month, "left_semi").select(*fillers.columns).unionByName(fillers)
 
 
 def _month_end_running(per_invoice: DataFrame, invoices: DataFrame) -> DataFrame:
