@@ -150,6 +150,27 @@ def test_near_duplicates_form_groups(spark):
     assert {r.id: r.group_id for r in group_documents(df, "id", "text").collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8}
 
 
+def test_near_duplicates_in_a_large_family_are_found_as_by_comparing_all(spark):
+    """Texts from one template, in pairs: about 0.74 alike across the family and 0.82 within a pair."""
+    rng = random.Random(7)
+    template, texts = [f"w{i}" for i in range(400)], []
+    for pair in range(300):
+        places = rng.sample(range(5, 395), 10)
+        for own in (places[2:6], places[6:]):
+            changed = {at: f"p{pair}_{at}" for at in places[:2]} | {at: f"x{len(texts)}_{at}" for at in own}
+            texts.append([changed.get(i, word) for i, word in enumerate(template)])
+    runs = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for i, x in enumerate(runs):
+        for j in range(i):
+            if group[i] != group[j] and len(x & runs[j]) >= 0.8 * len(x | runs[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string")
+    assert {r.id: r.group_id for r in group_documents(df, "id", "text").collect()} == dict(enumerate(group))
+    assert len(set(group)) > 100
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

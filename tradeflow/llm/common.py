@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,29 @@ def bounded_sample(df: DataFrame, key: str, rows: int, seed: int = 5) -> DataFra
     return df.join(F.broadcast(chosen.distinct()), F.col(key) == F.col("_chosen"), "left_semi")
 
 
+COUNT_SLOTS = 1 << 20
+
+
+def hash_counts(df: DataFrame, column: str) -> np.ndarray:
+    """How many of the hashes in the lists of ``column`` fall into each of ``COUNT_SLOTS`` slots.
+
+    A hash belongs to the slot of its remainder. The table's size is fixed, so it may reach the driver.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(COUNT_SLOTS, np.int64)
+        for batch in batches:
+            hashes = batch.column(0).flatten().to_numpy().view(np.uint64)
+            sums += np.bincount((hashes % np.uint64(COUNT_SLOTS)).astype(np.int64), minlength=COUNT_SLOTS)
+        slots = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(sums[slots])], names=["slot", "n"])
+
+    found = df.select(column).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
 FILTER_BUCKETS = 1 << 18
 
 

@@ -6,8 +6,10 @@ coordinates, the dart of lowest rank that hit it. Two documents agree on a coord
 equal to their weighted Jaccard similarity. This takes one draw a run and a few a coordinate, instead
 of one for every run and coordinate.
 
-Documents that agree on a band of coordinates are compared exactly, but not all with each other: each
-is compared with two members of its bucket that all the others meet too.
+Documents that agree on a band of coordinates are compared exactly. Each is first compared with two
+members of its bucket that all the others meet too, which joins most groups at little cost. Where a
+bucket still holds several groups, its members also meet through their rarest runs: of two similar
+documents, the first run they share stands early in both if each lists its rarest runs first.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.common import slices, split_by_keys, stored
+from tradeflow.llm.common import hash_counts, slices, split_by_keys, stored
 from tradeflow.llm.components import connected_components
 from tradeflow.llm.words import byte_hashes, distinct, expand, find_words, mixed, range_hashes, text_bytes
 from tradeflow.sources.tables import read_table
@@ -120,38 +122,85 @@ def _pairs(members: DataFrame) -> DataFrame:
     return met.select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, documents: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
-    """The ``pairs`` whose documents have at least this similarity, with the ``similarity``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
-    likely, _ = split_by_keys(documents, key, wanted)
-    runs = stored(run_sets(likely, key, text).join(wanted.withColumnRenamed(key, "id"), "id", "left_semi").dropDuplicates(["id"]), "word_runs")
+def _stored_runs(ids: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
+    """``id`` and word ``runs`` of the documents with these ``ids``."""
+    likely, _ = split_by_keys(documents, key, ids.withColumnRenamed("id", key))
+    return stored(run_sets(likely, key, text).join(ids, "id", "left_semi").dropDuplicates(["id"]), "word_runs")
+
+
+def _similar(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose documents have at least this similarity."""
     both = pairs.join(runs.select(F.col("id").alias("a"), F.col("runs").alias("_x")), "a").join(runs.select(F.col("id").alias("b"), F.col("runs").alias("_y")), "b")
     shared = F.size(F.array_intersect("_x", "_y"))
-    return both.select("a", "b", (shared / (F.size("_x") + F.size("_y") - shared)).alias("similarity")).where(F.col("similarity") >= similarity)
+    return both.where(shared / (F.size("_x") + F.size("_y") - shared) >= similarity).select("a", "b")
+
+
+def rarest_runs(runs: DataFrame, similarity: float) -> DataFrame:
+    """The runs under which a document can first meet a similar one: ``id``, ``run``, ``place``, ``size``.
+
+    ``place`` counts a document's runs from the rarest on, and ``size`` is their number. Runs that no
+    other document has are left out.
+    """
+    counts = hash_counts(runs, "runs")
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                sizes = part.column(1).value_lengths().to_numpy()
+                run = part.column(1).flatten().to_numpy().view(np.uint64)
+                often = counts[run % np.uint64(len(counts))]
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                order = np.lexsort((run, often, text))
+                place = expand(sizes, np.zeros(len(sizes), np.int64))
+                kept = (place <= (sizes * (1 - similarity) + 1e-6)[text]) & (often[order] > 1)
+                columns = [part.column(0).take(pa.array(text[kept])), pa.array(run[order][kept].view(np.int64)), pa.array(place[kept]), pa.array(sizes[text[kept]].astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "run", "place", "size"])
+
+    return runs.select("id", "runs").mapInArrow(listed, "id long, run long, place long, size long")
+
+
+def _pairs_between_groups(runs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a`` > ``b`` from different groups that may have this similarity.
+
+    Similar documents share at least ``similarity / (1 + similarity)`` of their runs taken together. As
+    many must be left in both from the first shared run on.
+    """
+    rows = stored(rarest_runs(runs, similarity).join(groups, "id"), "rare_runs")
+    mixed = rows.groupBy("run").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low <> high").select("run")
+    rows = rows.join(mixed, "run", "left_semi").withColumn("left", F.col("size") - F.col("place"))
+    x, y = rows.alias("x"), rows.alias("y")
+    enough = F.least("x.left", "y.left") >= (F.col("x.size") + F.col("y.size")) * (similarity / (1 + similarity)) - 1e-6
+    met = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.group_id") < F.col("y.group_id")) & enough)
+    return met.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
 def group_documents(df: DataFrame, key: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``df``: ``key`` and ``group_id``, the smallest key of its group of near duplicates.
 
-    Documents with the same words are one group; groups with similar members are joined. Documents
-    that resemble no member they were compared with are compared again within finer buckets, of two
-    bands. Null and empty texts, and those of white space alone, are groups of their own. ``key`` must
-    hold integers; rows that repeat a key and text fall into one group. Other columns are left out.
+    Documents with the same words are one group; groups with similar members are joined. Null and empty
+    texts, and those of white space alone, are groups of their own. ``key`` must hold integers; rows
+    that repeat a key and text fall into one group. Other columns are left out.
     """
     documents = df.select(key, text)
     sketches = stored(sketch_documents(documents, key, text), "sketches")
     contents = sketches.where("content is not null").groupBy("content").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     contents = stored(contents, "contents")
     pairs = stored(_pairs(contents.select("id", F.explode("bands").alias("bucket"))), "pairs")
-    links = stored(_similar(pairs, documents, key, text, similarity), "links")
-    linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    alone = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(linked, "id", "left_anti")
-    finer = contents.join(alone, "id", "left_semi").select("id", F.posexplode("bands").alias("_i", "_x"), "bands")
-    finer = finer.select("id", F.explode(F.transform(F.slice("bands", F.col("_i") + 2, F.lit(BANDS)), lambda y: F.xxhash64("_x", y))).alias("bucket"))
-    more = stored(_pairs(finer).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(_similar(more, documents, key, text, similarity))
-    joined = connected_components(links.select("a", "b"))
-    grouped = contents.select("content", "id").join(joined, F.col("id") == F.col("node"), "left").select("content", F.coalesce("component", "id").alias("group_id"))
+    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    joined = connected_components(_similar(pairs, _stored_runs(met, documents, key, text), similarity))
+    grouped = contents.join(joined, F.col("id") == F.col("node"), "left").select("content", "id", "bands", F.coalesce("component", "id").alias("group_id"))
+    grouped = stored(grouped, "groups")
+    members = grouped.select("id", "group_id", F.explode("bands").alias("bucket"))
+    mixed = members.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.count(F.lit(1)).alias("n")).where("n > 2 and low <> high")
+    crowded = stored(members.join(mixed.select("bucket"), "bucket", "left_semi").select("id", "group_id").distinct(), "crowded")
+    runs = _stored_runs(crowded.select("id"), documents, key, text)
+    more = stored(_pairs_between_groups(runs, crowded, similarity).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    links = _similar(more, runs, similarity)
+    for end in ("a", "b"):
+        links = links.join(crowded.select(F.col("id").alias(end), F.col("group_id").alias(f"_{end}")), end)
+    joined = connected_components(links.select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    grouped = grouped.join(joined, F.col("group_id") == F.col("node"), "left").select("content", F.coalesce("component", "group_id").alias("group_id"))
     return sketches.join(grouped, "content", "left").select(F.col("id").alias(key), F.coalesce("group_id", "id").alias("group_id"))
 
 

@@ -20,7 +20,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def powers(base: int, size: int) -> np.ndarray:
     """``base`` to the powers 0 .. size - 1, modulo 2^64; kept for the next call."""
-    if len(_powers.get(base, ())) < size:
+    if base not in _powers or len(_powers[base]) < size:
         room = 1 << max(16, int(size - 1).bit_length())
         steps = np.full(room, base, np.uint64)
         steps[0] = 1
