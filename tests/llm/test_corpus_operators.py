@@ -140,6 +140,29 @@ def test_lines_are_removed_as_by_comparing_all(spark):
     assert {r.id: r.text for r in remove_repeated_lines(rows, "id", "text").collect()} == expected
 
 
+def test_long_lines_may_have_more_words_changed(spark):
+    rng = random.Random(11)
+
+    def apart(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    base, lines = [[f"w{rng.randrange(50)}" for _ in range(n)] for n in (39, 40, 59, 60, 85, 120)], []
+    for _ in range(90):
+        words = list(rng.choice(base))
+        for _ in range(rng.randint(0, 5)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choice(([], ["new"], [f"w{rng.randrange(50)}"]))
+        lines.append(words)
+    kept = [i for i, x in enumerate(lines) if not any(apart(x, y) <= max(1, len(x) // 20) for y in lines[:i])]
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "id long, text string")
+    assert sorted(r.id for r in remove_repeated_lines(rows, "id", "text").where("lines_removed = 0").collect()) == kept
+
+
 def test_near_duplicates_form_groups(spark):
     rng = random.Random(6)
     first = [f"w{rng.randrange(900)}" for _ in range(300)]

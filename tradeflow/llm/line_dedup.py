@@ -1,10 +1,14 @@
-"""Removing lines that stand earlier in the corpus, word for word or with one word changed.
+"""Removing lines that stand earlier in the corpus, word for word or with few words changed.
 
 Two lines differ by one word at most if they agree once a word is deleted from one or both of them. So
 each line is listed under the hashes of all its versions with a word left out, and lines that meet
 under a hash are near copies. Two such lines also share their first or their second half. Only lines
 that share a half with another line are listed under their versions, which spares most of the corpus
 that step and loses nothing.
+
+Of a long line one word in twenty may be changed. Some run of ``SHARED_WORDS`` words is then left as it
+was. Each long line is listed under marks: of every few neighbouring runs of ``MARK_WORDS`` words the one
+of lowest hash. Equal runs of ``SHARED_WORDS`` words have a mark in common, so near copies always meet.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +27,10 @@ from tradeflow.sources.tables import read_table
 
 MIN_WORDS = 4
 MIN_WORDS_NEAR = 8
+WORDS_PER_CHANGE = 20
+MARK_WORDS, SHARED_WORDS = 7, 13
+# The shortest line that may be an earlier copy of one with two changes.
+MIN_WORDS_MARKED = 2 * WORDS_PER_CHANGE - 2
 
 
 class Lines:
@@ -45,8 +53,24 @@ def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def find_marks(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Marks of the lines ``words[start:end]``: how many each line has, their hashes and places in it."""
+    window = SHARED_WORDS - MARK_WORDS + 1
+    windows = np.where(ends - starts >= MIN_WORDS_MARKED, ends - starts - SHARED_WORDS + 1, 0)
+    if not windows.any():
+        return np.zeros(len(starts), np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
+    at = np.arange(len(words) - MARK_WORDS + 1)
+    runs = range_hashes(words, at, at + MARK_WORDS)
+    begin = expand(windows, starts)
+    lowest = begin + np.lib.stride_tricks.sliding_window_view(runs, window)[begin].argmin(axis=1)
+    line = np.repeat(np.arange(len(starts)), windows)
+    new = (np.diff(lowest, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0)
+    lowest, line = lowest[new], line[new]
+    return np.bincount(line, minlength=len(starts)), runs[lowest], lowest - starts[line]
+
+
 def find_lines(rows: DataFrame) -> DataFrame:
-    """Every line of at least ``MIN_WORDS`` words: its row, number, content hash and half hashes.
+    """Every line of at least ``MIN_WORDS`` words: its row, number, content and half hashes, length and marks.
 
     ``rows`` has ``row``, ``id`` and ``text``. The halves of a line of n words are its first and last
     n // 2 and (n - 1) // 2 words, so that it shares one with any line a word longer or shorter.
@@ -66,13 +90,14 @@ def find_lines(rows: DataFrame) -> DataFrame:
                 ]
             )
             near = count >= MIN_WORDS_NEAR
+            marks, hashes, places = find_marks(lines.words, a, b)
             place = pa.array(lines.text[kept])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(place), part.column(1).take(place), pa.array(lines.number[kept]), pa.array(lines.contents[kept].view(np.int64)), _lists(np.where(near, 4, 0), halves[near].reshape(-1))],
-                names=["row", "id", "line", "content", "halves"],
+                [part.column(0).take(place), part.column(1).take(place), pa.array(lines.number[kept]), pa.array(lines.contents[kept].view(np.int64)), _lists(np.where(near, 4, 0), halves[near].reshape(-1)), pa.array(count), _lists(marks, hashes), _lists(marks, places)],
+                names=["row", "id", "line", "content", "halves", "size", "marks", "places"],
             )
 
-    return rows.mapInArrow(find, "row long, id long, line long, content long, halves array<long>")
+    return rows.mapInArrow(find, "row long, id long, line long, content long, halves array<long>, size long, marks array<long>, places array<long>")
 
 
 def list_versions(rows: DataFrame) -> DataFrame:
@@ -111,6 +136,34 @@ def one_word_apart(a: list[str], b: list[str]) -> bool:
     return a[same + (len(a) >= len(b)) :] == b[same + (len(b) >= len(a)) :]
 
 
+def words_apart(a: list[str], b: list[str], most: int) -> bool:
+    """True if at most ``most`` words must be inserted, deleted or replaced to turn ``a`` into ``b``.
+
+    For each number of changes and each shift between the lines, it keeps how far ``a`` can be matched.
+    """
+    reach: dict[int, int] = {}
+    for changes in range(most + 1):
+        further = {}
+        for shift in range(-changes, changes + 1):
+            i = max(reach.get(shift, -2) + 1, reach.get(shift + 1, -2) + 1, reach.get(shift - 1, -2)) if changes else 0
+            i = min(i, len(a), len(b) - shift)
+            if i < 0 or i + shift < 0:
+                continue
+            while i < len(a) and i + shift < len(b) and a[i] == b[i + shift]:
+                i += 1
+            further[shift] = i
+        reach = further
+        if reach.get(len(b) - len(a)) == len(a):
+            return True
+    return False
+
+
+@F.arrow_udf(T.BooleanType())
+def _few_changes(later: pa.Array, earlier: pa.Array) -> pa.Array:
+    pairs = ((x.split(), y.split()) for x, y in zip(later.to_pylist(), earlier.to_pylist(), strict=True))
+    return pa.array([words_apart(x, y, len(x) // WORDS_PER_CHANGE) for x, y in pairs], pa.bool_())
+
+
 @F.arrow_udf(T.BooleanType())
 def _near(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([one_word_apart(x.split(), y.split()) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.bool_())
@@ -148,11 +201,48 @@ def near_copies(lines: DataFrame, firsts: DataFrame, rows: DataFrame) -> DataFra
     return checked.where(_near("words", "earlier_words")).select("content").distinct()
 
 
+def _confirmed(pairs: DataFrame, firsts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``content`` of the lines in ``pairs`` that are close enough to their ``earlier`` line."""
+    pairs = stored(pairs.distinct(), "line_pairs")
+    wanted = pairs.select(F.explode(F.array("content", "earlier")).alias("content")).distinct()
+    wanted = stored(firsts.join(wanted, "content", "left_semi").select("content", F.col("first.row").alias("row"), F.col("first.line").alias("line")), "lines")
+    likely, _ = split_by_keys(rows.select("row", "text"), "row", wanted.select("row"))
+    texts = likely.select("row", F.posexplode(F.split("text", "\n")).alias("line", "words")).join(wanted, ["row", "line"])
+    texts = stored(texts.select("content", "words").dropDuplicates(["content"]), "line_texts")
+    both = pairs.join(texts, "content").join(texts.select(F.col("content").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
+    return stored(both.where(_few_changes("words", "earlier_words")).select("content").distinct(), "near_lines")
+
+
+def changed_copies(firsts: DataFrame, rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``content`` of long lines with an earlier line at most one word in ``WORDS_PER_CHANGE`` away.
+
+    Lines are compared with the earliest line of each mark first; only those not found that way, nor
+    ``known`` already, are compared with all earlier lines they share a mark with.
+    """
+    marked = firsts.select("content", "first", "size", F.explode(F.arrays_zip("marks", "places")).alias("_m"))
+    marked = marked.select(F.col("_m.marks").alias("mark"), F.struct("first", "content", "size", F.col("_m.places").alias("place")).alias("at"))
+    shared = marked.groupBy("mark").agg(F.min("at").alias("head"), F.max("at.content").alias("_x"), F.min("at.content").alias("_y")).where("_x <> _y").select("mark", "head")
+    met = stored(marked.join(shared, "mark"), "marked_lines")
+    most = F.floor(F.col("at.size") / WORDS_PER_CHANGE)
+
+    def fits(other: str) -> Column:
+        apart = F.greatest(F.abs(F.col("at.size") - F.col(f"{other}.size")), F.abs(F.col("at.place") - F.col(f"{other}.place")))
+        return (F.col(f"{other}.first") < F.col("at.first")) & (most > 1) & (apart <= most)
+
+    pair = lambda other: (F.col("at.content").alias("content"), F.col(f"{other}.content").alias("earlier"))
+    open_lines = met.join(known.select(F.col("content").alias("_known")), F.col("at.content") == F.col("_known"), "left_anti")
+    found = _confirmed(open_lines.where(fits("head")).select(*pair("head")), firsts, rows)
+    open_lines = open_lines.join(found.select(F.col("content").alias("_found")), F.col("at.content") == F.col("_found"), "left_anti")
+    others = met.where(F.col("at.content") != F.col("head.content")).select("mark", F.col("at").alias("other"))
+    return found.unionByName(_confirmed(open_lines.join(others, "mark").where(fits("other")).select(*pair("other")), firsts, rows))
+
+
 def remove_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     """``df`` without repeated lines in ``text``, and with ``lines_removed``, their number.
 
     Lines are ordered by ``key`` (an integer) and their place in the text. A line stays if no earlier
-    line has the same words, up to one word inserted, deleted or replaced. Lines of fewer than
+    line has the same words, up to one word inserted, deleted or replaced, or one in every
+    ``WORDS_PER_CHANGE`` words of the line if that is more. Lines of fewer than
     ``MIN_WORDS`` words always stay; those of fewer than ``MIN_WORDS_NEAR`` go only if an earlier line
     has exactly the same words. Null and empty texts stay as they are, and so do all other columns.
     Rows that repeat both key and text keep the same lines.
@@ -160,9 +250,10 @@ def remove_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     row = F.xxhash64(F.col(key), F.col(text))
     rows = df.select(row.alias("row"), F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
     lines = stored(find_lines(rows), "lines")
-    firsts = lines.groupBy("content").agg(F.min(F.struct("id", "row", "line")).alias("first"), F.first("halves").alias("halves"), F.count(F.lit(1)).alias("n"))
+    firsts = lines.groupBy("content").agg(F.min(F.struct("id", "row", "line")).alias("first"), *(F.first(c).alias(c) for c in ("halves", "size", "marks", "places")), F.count(F.lit(1)).alias("n"))
     firsts = stored(firsts, "lines")
-    copies = near_copies(lines, firsts, rows).withColumn("near", F.lit(True))
+    copies = stored(near_copies(lines, firsts, rows), "near_lines")
+    copies = copies.unionByName(changed_copies(firsts, rows, copies)).withColumn("near", F.lit(True))
     repeated = firsts.join(copies, "content", "left").where("n > 1 or near").select("content", "first", "near")
     gone = lines.select("row", "id", "line", "content").join(repeated, "content").where(F.col("near") | (F.struct("id", "row", "line") != F.col("first")))
     removed = stored(gone.groupBy("row").agg(F.collect_set("line").alias("_removed")).withColumnRenamed("row", "_at"), "removed_lines")
