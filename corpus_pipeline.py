@@ -22,6 +22,12 @@ from tradeflow.sources.tables import read_table
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``: the id, or for a row without one a hash of the row, above all usual ids."""
+    own = F.xxhash64(*COLUMNS).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return docs.select(*COLUMNS, F.coalesce(F.col("doc_id").cast("long"), own).alias("row_key"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not; null and empty texts stay."""
     model = learn_toxicity(docs, read_table(spark, tables_dir, "labels", "doc_id", "toxic"))
@@ -36,9 +42,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    first = group_documents(docs, "doc_id", "text").where(F.col("group_id") == F.col("doc_id")).select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    """One document of each group of near duplicates: that with the smallest id, if any has one."""
+    keyed = with_keys(docs)
+    first = group_documents(keyed, "row_key", "text").where(F.col("group_id") == F.col("row_key")).select("row_key").distinct()
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key", "text"]).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,9 +53,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     A document that the mix takes in part counts as taken if that is at least half of it.
     """
-    mix = mix_documents(with_word_counts(docs, "doc_id", "text", "source"), "doc_id", "source", "size").where("size > 0")
-    times = mix.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).where("_times > 0").dropDuplicates(["doc_id"])
-    return docs.select(*COLUMNS).join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*COLUMNS)
+    keyed = with_keys(docs)
+    mix = mix_documents(with_word_counts(keyed, "row_key", "text", "source"), "row_key", "source", "size").where("size > 0")
+    times = mix.select("row_key", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).where("_times > 0").dropDuplicates(["row_key"])
+    return keyed.join(times, "row_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*COLUMNS)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates, mix_sources
 from tradeflow.llm.components import connected_components
 from tradeflow.llm.host_quality import judge_documents
 from tradeflow.llm.language_spans import best_labels, label_languages, learn_languages
@@ -194,6 +195,14 @@ def test_near_duplicates_in_a_large_family_are_found_as_by_comparing_all(spark):
     assert len(set(group)) > 100
 
 
+def test_documents_without_an_id_are_kept(spark):
+    texts = [(None, "one two three four five six"), (None, "seven eight nine ten eleven twelve"), (3, "one two three four five six"), (4, "a b c d e f")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = drop_near_duplicates(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == set(texts[1:])
+    assert {(r.doc_id, r.text) for r in mix_sources(spark, kept, "").collect()} == set(texts[1:])
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
