@@ -19,7 +19,7 @@ from tradeflow.llm.host_quality import judge_documents
 from tradeflow.llm.language_spans import best_labels, label_languages, learn_languages
 from tradeflow.llm.line_dedup import MIN_WORDS, MIN_WORDS_NEAR, one_word_apart, remove_repeated_lines
 from tradeflow.llm.near_duplicates import group_documents
-from tradeflow.llm.page_text import extract_text
+from tradeflow.llm.page_text import extract_text, main_text
 from tradeflow.llm.sentencepiece_codec import Codec, encode_texts, read_model
 from tradeflow.llm.source_mixing import apportion, mix_documents, with_word_counts
 from tradeflow.llm.token_counts import PieceCounter, count_tokens
@@ -219,6 +219,11 @@ def test_main_text(spark):
     assert found == {1: "A title\nSome text is here and goes on.\nMore <text>", 2: "", 3: "", 4: ""}
 
 
+def test_an_article_keeps_its_header():
+    page = "<body><article><header class='entry-header'><h1>A title</h1></header><p>Some text is here and goes on.</article></body>"
+    assert main_text(page, {"main": 1.0, "plain": 1.0, "linked": -1.0, "beside": -1.0, "tag": 0.5}) == "A title\nSome text is here and goes on."
+
+
 def test_mixed_languages_are_told_apart(spark):
     texts = {"en": "the house and the garden were quiet that morning while she was reading", "de": "das Haus und der Garten waren still als sie am Morgen noch gelesen hat"}
     known = spark.createDataFrame([(k, v) for k, v in texts.items() for _ in range(3)], "lang string, text string")

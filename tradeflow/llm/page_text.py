@@ -71,7 +71,9 @@ def _place(outer: str, tag: str, attributes: str) -> str:
     """What an element's text is: ``beside``, ``main``, or ``plain``; inner marks win, but for ``beside``."""
     if outer == "beside":
         return outer
-    if tag in _BESIDE and not (tag == "header" and outer == "main"):
+    if tag == "header" and outer == "main":  # holds the article's own title, whatever its class
+        return outer
+    if tag in _BESIDE:
         return "beside"
     names = {n for found in _NAMES.findall(attributes) for n in re.split(r"[^a-z]+", "".join(found).lower())} if attributes else ()
     if tag not in ("html", "body") and not _BESIDE_NAMES.isdisjoint(names):
