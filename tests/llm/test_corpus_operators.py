@@ -25,6 +25,7 @@ from tradeflow.llm.source_mixing import apportion, mix_documents, with_word_coun
 from tradeflow.llm.token_counts import PieceCounter, count_tokens
 from tradeflow.llm.toxicity import toxicity_of, train_model
 from tradeflow.llm.vector_search import build_index, search_index
+from tradeflow.llm.words import cut_texts, find_words, text_bytes
 
 ODD_TEXTS = [None, "", "  ", " a  b ", "\n\n a\n", "é ﬁ①\x00 x▁y", "<s> </s>", "𝔘nicode 🤖🤖", "word " * 3000, "same", "same"]
 
@@ -82,6 +83,14 @@ def test_greedy_piece_counts():
             assert counter.count(word) == n
 
 
+def test_words_behind_leading_empty_texts():
+    for texts in (["", None, "ab cd", "", "e"], ["", ""], ["ab"], [None, "é"]):
+        data, offsets = text_bytes(pa.array(texts, pa.string()))
+        starts, ends, first = find_words(data, offsets)
+        assert cut_texts(data, starts, ends) == " ".join(t for t in texts if t).split()
+        assert np.diff(first).tolist() == [len((t or "").split()) for t in texts]
+
+
 def test_quality_measures(spark, odd):
     rng = random.Random(3)
     texts = [" ".join(rng.choice("ab#c") for _ in range(rng.randint(0, 40))).replace("c b", "\n") for _ in range(80)]

@@ -71,18 +71,24 @@ def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return range_hashes(_BYTE_VALUES[data], starts, ends)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and for each text the place of its first word (and the total)."""
-    inside = np.concatenate([~_SPACE[data], [False]])
+def find_ranges(chosen: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all unbroken ranges of ``chosen`` bytes inside a text, and for each text the
+    place of its first range (and the total)."""
+    inside = np.concatenate([chosen, [False]])
     before = np.concatenate([[False], inside[:-1]])
     before[offsets] = False
     starts = np.flatnonzero(inside & ~before)
     after = np.concatenate([inside[1:], [False]])
-    after[np.maximum(offsets - 1, 0)[1:]] = False
+    after[offsets[offsets > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and for each text the place of its first word (and the total)."""
+    return find_ranges(~_SPACE[data], offsets)
+
+
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of all hashes, the distinct hashes, and the place of each one's first appearance."""
     codes, values = pd.factorize(hashes)
@@ -120,11 +126,12 @@ class Vocabulary:
         self.ends = np.cumsum(sizes + 1)
         self.begins = self.ends - sizes
         self.letters = np.full(int(self.ends[-1]) + 1 if len(sizes) else 1, 32, np.uint8)
-        self.letters[expand(sizes, self.begins)] = _LOWER[data[expand(sizes, self.starts[place])]]
+        self.letters[expand(sizes, self.begins)] = LOWER[data[expand(sizes, self.starts[place])]]
 
     def __len__(self) -> int:
         return len(self.begins)
 
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+# Each byte with A to Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
