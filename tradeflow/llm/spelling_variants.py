@@ -18,6 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tradeflow.llm.common import slices, stored
@@ -83,10 +84,12 @@ def _listed(words: DataFrame) -> DataFrame:
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """All pairs of ``words`` one letter apart: ``a`` < ``b`` with their numbers ``a_n`` and ``b_n``."""
-    listed = stored(_listed(words), "signatures")
-    met = listed.groupBy("signature").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    listed = stored(listed.join(met, "signature"), "signatures")
+    """All pairs of ``words`` one letter apart: ``a`` < ``b`` with their numbers ``a_n`` and ``b_n``.
+
+    Words are shuffled by signature once; the count and both sides of the join share that shuffle.
+    """
+    size = F.count(F.lit(1)).over(W.partitionBy("signature"))
+    listed = stored(_listed(words), "signatures").withColumn("size", size).where("size > 1")
     usual = listed.where(F.col("size") <= CROWD)
     other = usual.select("signature", F.col("word").alias("b"), F.col("n").alias("b_n"))
     near = (F.col("word") < F.col("b")) & (F.levenshtein("word", "b", 1) == 1)
