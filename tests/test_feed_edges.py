@@ -33,6 +33,14 @@ def test_csv_round_trip_keeps_line_breaks(spark, tmp_path):
         ('<?xml version="1.0"?><!DOCTYPE StockItems [<!ELEMENT Item ANY>]><?note x?>\n<!-- c --><StockItems><Item Name="a"/></StockItems>\n', True, 1),
         ('<StockItems><Item Name="a">', False, 0),
         (None, False, 0),
+        ("", False, 0),
+        ("hello", False, 0),
+        ("<A/><B/>", False, 0),
+        ('<StockItems><Item Name="a"/></StockItems><A/>', False, 0),
+        ('<A/><StockItems><Item Name="a"/></StockItems>', False, 0),
+        ("<A/>", True, 0),
+        ('<A><StockItems><Item Name="a"/></StockItems></A>', True, 0),
+        ("<StockItems/>", True, 0),
     ],
 )
 def test_documents_beside_the_usual_form(spark, body, good, items):

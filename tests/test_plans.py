@@ -41,5 +41,7 @@ def test_scan_reads_only_needed_columns_and_pushes_date_filter(spark, sf001):
 
 def test_listing_has_no_single_partition_window_over_items(spark, sf001):
     plan = _plan(catalog.stock_item_listing(spark, sf001))
-    # Global positions come from range partitioning; the only unpartitioned window runs on per-partition counts.
-    assert "rangepartitioning" in plan.lower()
+    # Only the rows' counts per partition may meet in one task, never the items with their names.
+    details = plan.split("\n\n")
+    alone = [part for part in details if "Exchange" in part.split("\n")[0] and "SinglePartition" in part]
+    assert details and not [part for part in alone if "stock_item_name" in part]

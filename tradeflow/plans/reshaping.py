@@ -1,4 +1,4 @@
-"""Cross-tab and list reports: invoice counts pivoted by customer, unpivoted addresses and codes,
+"""Cross-tab and list reports: invoice counts pivoted by customer and by category, unpivoted addresses and codes,
 and per-city customer lists."""
 
 from __future__ import annotations
@@ -28,6 +28,23 @@ def monthly_invoice_counts_pivot(
     return pivot_counts(months, ["invoice_month"], "customer_id", list(customer_ids), [f"customer_{c}" for c in customer_ids])
 
 
+def monthly_category_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice counts per invoiced month with one column per customer category found in the data.
+
+    A first pass lists the categories, which are few by nature; a new one adds a column. Invoices of
+    unknown customers are counted under ``category_unknown``, so each row adds up to all invoices of its month.
+    """
+    customers = read_table(spark, tables_dir, "customers", "customer_id", "customer_category_id")
+    found = customers.where("customer_category_id is not null").select("customer_category_id").distinct()
+    categories = sorted(row.customer_category_id for row in found.collect())
+    invoices = read_table(spark, tables_dir, "invoices", "customer_id", "invoice_date").join(customers, "customer_id", "left")
+    month = F.trunc("invoice_date", "month").alias("invoice_month")
+    labels = [f"category_{c}" for c in categories]
+    known = pivot_counts(invoices, [month], "customer_category_id", categories, labels) if categories else invoices.select(month).distinct()
+    unknown = invoices.groupBy(month).agg(F.count(F.when(F.col("customer_category_id").isNull(), F.lit(1))).alias("category_unknown"))
+    return known.join(unknown, "invoice_month")
+
+
 def _invoiced_months(invoices: DataFrame) -> DataFrame:
     """The distinct first days of months with at least one invoice (at most one row per month)."""
     return invoices.select(F.trunc("invoice_date", "month").alias("invoice_month")).distinct()

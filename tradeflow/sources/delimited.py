@@ -80,6 +80,13 @@ def body_lines(files: DataFrame, body: str = "body") -> DataFrame:
     ).drop("_pos", "_raw", "_n")
 
 
+def split_fields(lines: DataFrame, first: str, second: str) -> DataFrame:
+    """Add the two unquoted fields of ``text`` as ``first`` and ``second``; NULL unless a line has exactly two."""
+    shaped = F.col("text").rlike(TWO_FIELDS)
+    fields = {name: unquote(F.when(shaped, F.regexp_extract(F.col("text"), TWO_FIELDS, i))) for i, name in ((1, first), (2, second))}
+    return lines.withColumns(fields)
+
+
 def parse_id_name_lines(lines: DataFrame) -> DataFrame:
     """Parse ``text`` as ``id,name``: adds ``customer_id``, ``customer_name`` and ``reason``.
 
@@ -87,15 +94,12 @@ def parse_id_name_lines(lines: DataFrame) -> DataFrame:
     fields, and ``bad_id`` when the first field is not a decimal integer that fits a bigint. An
     empty name gives NULL.
     """
-    shaped = F.col("text").rlike(TWO_FIELDS)
-    f1 = F.regexp_extract(F.col("text"), TWO_FIELDS, 1)
-    f2 = F.regexp_extract(F.col("text"), TWO_FIELDS, 2)
-    staged = lines.withColumn("_id_text", unquote(F.when(shaped, f1))).withColumn("_name", unquote(F.when(shaped, f2)))
+    staged = split_fields(lines, "_id_text", "_name")
     id_ok = F.col("_id_text").rlike(DECIMAL_INTEGER)
     cid = F.when(id_ok, F.col("_id_text").try_cast("bigint"))
     return staged.select(
         *[c for c in lines.columns],
         cid.alias("customer_id"),
         F.when(F.col("_name") != "", F.col("_name")).alias("customer_name"),
-        F.when(~shaped, F.lit("field_count")).when(cid.isNull(), F.lit("bad_id")).alias("reason"),
+        F.when(F.col("_id_text").isNull(), F.lit("field_count")).when(cid.isNull(), F.lit("bad_id")).alias("reason"),
     )

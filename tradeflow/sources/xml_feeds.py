@@ -9,7 +9,7 @@ parser's corrupt-record column and is quarantined as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -27,14 +27,18 @@ _TEXT_ITEM = StructType(
     + [StructField(f, StringType()) for f in ITEM_FIELDS if f != "SupplierID"]
 )
 # Documents are parsed inside an added outer element, which shows a second root or text beside the root.
+# Spark collects elements that the schema doesn't name in OTHERS.
+OTHERS = "xs_any"
 _ROOT = StructType([StructField(ROW_TAG, ArrayType(_TEXT_ITEM))])
 DOCUMENT_SCHEMA = StructType(
-    [StructField(ROOT_TAG, ArrayType(_ROOT)), StructField("_VALUE", StringType()), StructField(CORRUPT, StringType())]
+    [StructField(ROOT_TAG, ArrayType(_ROOT)), StructField(OTHERS, ArrayType(StringType()))]
+    + [StructField("_VALUE", StringType()), StructField(CORRUPT, StringType())]
 )
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "ignoreSurroundingSpaces": "false",
+    "wildcardColName": OTHERS,
 }
 
 # Output column -> (path in the parsed item, Spark type).
@@ -62,21 +66,22 @@ def _typed(text: Column, spark_type: str) -> Column:
 # What may stand before the document element: byte-order mark, XML declaration, processing
 # instructions, comments and a document type, which may hold declarations in brackets.
 PROLOG = r"(?s)^\x{FEFF}?\s*+(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>)\s*+)*+"
-ROOT_PATTERN = PROLOG + "<" + ROOT_TAG + r"[\s/>]"
 
 
 def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_doc`` (the parsed document), ``well_formed`` and ``feed_root`` to each file row.
 
-    ``feed_root`` is true when the document element is ``StockItems``; items are read only then.
+    A well-formed document has one root element and no text beside it. ``feed_root`` is true when that
+    element is ``StockItems``; items are read only then. A document type is skipped, so a body that
+    uses entities declared there counts as malformed.
     """
     inner = F.concat(F.lit("<document>"), F.regexp_replace(F.col(body), PROLOG, ""), F.lit("</document>"))
-    parsed = files.withColumn("_doc", F.from_xml(inner, DOCUMENT_SCHEMA, _PARSE_OPTIONS)).withColumn(
-        "feed_root", F.coalesce(F.col(body).rlike(ROOT_PATTERN), F.lit(False))
-    )
-    one_root = (F.size(f"_doc.{ROOT_TAG}") == 1) & (F.trim(F.regexp_replace(F.coalesce("_doc._VALUE", F.lit("")), r"\s", "")) == "")
+    parsed = files.withColumn("_doc", F.from_xml(inner, DOCUMENT_SCHEMA, _PARSE_OPTIONS))
+    number = lambda name: F.coalesce(F.greatest(F.size(f"_doc.{name}"), F.lit(0)), F.lit(0))
+    bare = ~F.coalesce("_doc._VALUE", F.lit("")).rlike(r"\S")
     readable = F.col(f"_doc.{CORRUPT}").isNull() & F.col(body).isNotNull()
-    return parsed.withColumn("well_formed", readable & (~F.col("feed_root") | F.coalesce(one_root, F.lit(False))))
+    parsed = parsed.withColumn("well_formed", readable & bare & (number(ROOT_TAG) + number(OTHERS) == 1))
+    return parsed.withColumn("feed_root", F.col("well_formed") & (number(ROOT_TAG) == 1))
 
 
 def shred_items(parsed: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
@@ -84,7 +89,7 @@ def shred_items(parsed: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> Data
 
     Adds ``complete``: true when no field is NULL.
     """
-    items = parsed.where("well_formed AND feed_root").select(
+    items = parsed.where("feed_root").select(
         *keep, F.posexplode(F.get(F.col(f"_doc.{ROOT_TAG}"), F.lit(0))[ROW_TAG]).alias("_pos", "_item")
     )
     cols = [F.col("_item._Name").alias("stock_item_name")]
@@ -125,7 +130,22 @@ def write_documents(df: DataFrame, path: str) -> None:
     out.write.mode("overwrite").format("xml").option("rootTag", ROOT_TAG).option("rowTag", ROW_TAG).save(path)
 
 
-def whole_files(spark, path: str) -> DataFrame:
+def write_files(df: DataFrame, folder: str, name: str, body: str) -> None:
+    """Write the text ``body`` of each row as a file of its own, in a subfolder ``name=value`` of ``folder``.
+
+    ``name`` must be unique. Files are in UTF-8 and end with a line feed. Spark's own writer is used, so
+    any storage will do and a repeated task leaves no second copy.
+    """
+    df.select(name, F.col(body).alias("value")).write.mode("overwrite").partitionBy(name).text(folder)
+
+
+def read_files(spark: SparkSession, folder: str, name: str, name_type: str) -> DataFrame:
+    """The files that :func:`write_files` wrote: ``name`` and the whole text as ``body``."""
+    stored = spark.read.schema(f"value string, {name} {name_type}").text(folder, wholetext=True)
+    return stored.select(name, F.regexp_replace("value", r"\n\z", "").alias("body"))
+
+
+def whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Each file under ``path`` as one row: ``file_path`` and the whole text as ``body``.
 
     Files are read in parallel, one task per file; a single file is never split.
@@ -135,7 +155,7 @@ def whole_files(spark, path: str) -> DataFrame:
     )
 
 
-def read_feed_files(spark, path: str) -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Shred every XML feed file under ``path`` into typed item rows keyed by ``file_path``.
 
     Malformed files give no rows; check ``parse_documents(whole_files(...))`` for them.
