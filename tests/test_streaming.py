@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import uuid
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -52,7 +54,32 @@ def test_monthly_sales_stream_restart(spark, sf001, scratch):
     pq.write_table(table.slice(half), os.path.join(staged, "b.parquet"))
     pq.write_table(table.slice(0, half), os.path.join(staged, "c.parquet"))
     start_monthly_sales(spark, staged, sf001, state, max_files_per_trigger=1)
-    assert canonical(read_monthly_sales(spark, state).collect()) == canonical(monthly_sales(spark, sf001).collect())
+    assert canonical(read_monthly_sales(spark, sf001, state).collect()) == canonical(monthly_sales(spark, sf001).collect())
+
+
+def test_line_before_its_invoice_counts_after_a_restart(spark, scratch):
+    """Made-up lines of two invoices, one of which is entered only after the stream was stopped."""
+    tables, staged, state = (os.path.join(scratch, name) for name in ("tables", "incoming", "state"))
+    day, later = datetime.date(2015, 3, 2), datetime.date(2015, 4, 7)
+
+    def write_invoices(*rows):
+        spark.createDataFrame(rows, "invoice_id long, invoice_date date").write.mode("overwrite").parquet(f"{tables}/invoices.parquet")
+
+    def deliver(*rows):
+        lines = spark.createDataFrame(rows, "invoice_line_id long, invoice_id long, quantity int, unit_price decimal(18,2)")
+        lines.coalesce(1).write.mode("append").parquet(staged)
+
+    def months():
+        return [(r.sale_month, r.avg_unit_price, r.total_amount) for r in read_monthly_sales(spark, tables, state).orderBy("sale_month").collect()]
+
+    write_invoices((1, day))
+    deliver((1, 1, 2, Decimal("5.00")), (2, 2, 1, Decimal("8.00")))
+    start_monthly_sales(spark, staged, tables, state)
+    assert months() == [(3, 5, 10)]
+    write_invoices((1, day), (2, later))
+    deliver((2, 2, 1, Decimal("8.00")), (3, 2, 1, Decimal("4.00")))
+    start_monthly_sales(spark, staged, tables, state)
+    assert months() == [(3, 5, 10), (4, 6, 12)]
 
 
 def test_balance_stream_restart_counts_each_transaction_once(spark, sf001, scratch):
