@@ -99,21 +99,22 @@ SELECT 'stock_items', stock_item_id, col, rule FROM (
 def declared_schema_violations(spark: SparkSession, tables_dir: str, write_checked_tables: bool = True) -> DataFrame:
     """Rows of customers and stock items breaking a declared rule: missing required value or long name.
 
-    With ``write_checked_tables``, each table is written as a new snapshot only when it has no
-    violation; a table with violations is not written, and a message names it.
+    With ``write_checked_tables``, both tables are written as new snapshots if neither has a violation.
+    Otherwise none is written, and a message says so.
     """
     parts = []
     for table, required in REQUIRED_COLUMNS.items():
         lengths = MAX_NAME_LENGTH[table]
         df = read_table(spark, tables_dir, table, *dict.fromkeys((*required, *lengths)))
-        found = column_rule_violations(df, table, required[0], required, lengths)
-        if write_checked_tables:
-            try:
+        parts.append(column_rule_violations(df, table, required[0], required, lengths))
+    found = _union(parts)
+    if write_checked_tables:
+        try:
+            for table in REQUIRED_COLUMNS:
                 write_checked(read_table(spark, tables_dir, table), found, new_folder(spark, table))
-            except ValueError:
-                log.warning("write of %s blocked: it breaks declared column rules", table)
-        parts.append(found)
-    return _union(parts)
+        except ValueError:
+            log.warning("customers and stock items not written: they break declared column rules")
+    return found
 
 
 DUPLICATE_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
