@@ -17,7 +17,7 @@ from corpus_pipeline import drop_near_duplicates, mix_sources
 from tradeflow.llm.components import connected_components
 from tradeflow.llm.host_quality import judge_documents
 from tradeflow.llm.language_spans import best_labels, label_languages, learn_languages
-from tradeflow.llm.line_dedup import MIN_WORDS, MIN_WORDS_NEAR, one_word_apart, remove_repeated_lines
+from tradeflow.llm.line_dedup import MIN_WORDS, MIN_WORDS_NEAR, remove_repeated_lines
 from tradeflow.llm.near_duplicates import group_documents
 from tradeflow.llm.page_text import extract_text, main_text
 from tradeflow.llm.sentencepiece_codec import Codec, encode_texts, read_model
@@ -27,6 +27,13 @@ from tradeflow.llm.toxicity import toxicity_of, train_model
 from tradeflow.llm.vector_search import build_index, search_index
 from tradeflow.llm.words import cut_texts, find_words, text_bytes
 
+
+def one_word_apart(a: list[str], b: list[str]) -> bool:
+    """True if at most one word must be inserted, deleted or replaced to turn ``a`` into ``b``."""
+    same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+    return a[same + (len(a) >= len(b)) :] == b[same + (len(b) >= len(a)) :]
+
+
 ODD_TEXTS = [None, "", "  ", " a  b ", "\n\n a\n", "é ﬁ①\x00 x▁y", "<s> </s>", "𝔘nicode 🤖🤖", "word " * 3000, "same", "same"]
 
 

@@ -9,6 +9,8 @@ that step and loses nothing.
 Of a long line one word in twenty may be changed. Some run of ``SHARED_WORDS`` words is then left as it
 was. Each long line is listed under marks: of every few neighbouring runs of ``MARK_WORDS`` words the one
 of lowest hash. Equal runs of ``SHARED_WORDS`` words have a mark in common, so near copies always meet.
+
+Most lines share neither a half nor a mark with any other. Only the texts of those that do are gathered.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +31,11 @@ from tradeflow.sources.tables import read_table
 MIN_WORDS = 4
 MIN_WORDS_NEAR = 8
 WORDS_PER_CHANGE = 20
-MARK_WORDS, SHARED_WORDS = 7, 13
+MARK_WORDS, SHARED_WORDS = 5, 13
 # The shortest line that may be an earlier copy of one with two changes.
 MIN_WORDS_MARKED = 2 * WORDS_PER_CHANGE - 2
+# The longest line that may be an earlier copy of one with a single change.
+MAX_WORDS_LISTED = 2 * WORDS_PER_CHANGE
 
 
 class Lines:
@@ -70,10 +75,11 @@ def find_marks(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
 
 
 def find_lines(rows: DataFrame) -> DataFrame:
-    """Every line of at least ``MIN_WORDS`` words: its row, number, content and half hashes, length and marks.
+    """Every line of at least ``MIN_WORDS`` words: its row, number, content hash, length and half hashes.
 
     ``rows`` has ``row``, ``id`` and ``text``. The halves of a line of n words are its first and last
-    n // 2 and (n - 1) // 2 words, so that it shares one with any line a word longer or shorter.
+    n // 2 and (n - 1) // 2 words, so that it shares one with any line a word longer or shorter. Only
+    lines that are looked up by their versions have halves.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,62 +87,68 @@ def find_lines(rows: DataFrame) -> DataFrame:
             lines = Lines(part.column(2))
             count = lines.ends - lines.starts
             kept = np.flatnonzero(count >= MIN_WORDS)
-            count, a, b = count[kept], lines.starts[kept], lines.ends[kept]
+            count = count[kept]
+            near = (count >= MIN_WORDS_NEAR) & (count <= MAX_WORDS_LISTED)
+            n, a, b = count[near], lines.starts[kept][near], lines.ends[kept][near]
             halves = np.column_stack(
                 [
                     mixed(range_hashes(lines.words, *limits) + np.uint64(side))
-                    for half in (count // 2, (count - 1) // 2)
+                    for half in (n // 2, (n - 1) // 2)
                     for side, limits in ((1, (a, a + half)), (2, (b - half, b)))
                 ]
             )
-            near = count >= MIN_WORDS_NEAR
-            marks, hashes, places = find_marks(lines.words, a, b)
             place = pa.array(lines.text[kept])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(place), part.column(1).take(place), pa.array(lines.number[kept]), pa.array(lines.contents[kept].view(np.int64)), _lists(np.where(near, 4, 0), halves[near].reshape(-1)), pa.array(count), _lists(marks, hashes), _lists(marks, places)],
-                names=["row", "id", "line", "content", "halves", "size", "marks", "places"],
+                [part.column(0).take(place), part.column(1).take(place), pa.array(lines.number[kept].astype(np.int32)), pa.array(lines.contents[kept].view(np.int64)), pa.array(count.astype(np.int32)), _lists(np.where(near, 4, 0), halves.reshape(-1))],
+                names=["row", "id", "line", "content", "size", "halves"],
+            )
+
+    return rows.mapInArrow(find, "row long, id long, line int, content long, size int, halves array<long>")
+
+
+def list_marks(rows: DataFrame) -> DataFrame:
+    """Each long line's ``content`` hash under its marks, with their ``place`` in the line."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, 0):
+            lines = Lines(part.column(0))
+            marks, hashes, places = find_marks(lines.words, lines.starts, lines.ends)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), pa.array(np.repeat(lines.contents, marks).view(np.int64)), pa.array(places.astype(np.int32))],
+                names=["mark", "content", "place"],
             )
 
-    return rows.mapInArrow(find, "row long, id long, line long, content long, halves array<long>, size long, marks array<long>, places array<long>")
+    return rows.select("text").mapInArrow(listed, "mark long, content long, place int")
 
 
-def list_versions(rows: DataFrame) -> DataFrame:
-    """Each wanted line under the hashes of its versions.
+def list_versions(texts: DataFrame) -> DataFrame:
+    """Each line under the hashes of its versions; ``texts`` has its ``content`` hash and ``words``.
 
-    ``rows`` has ``row``, ``text`` and the ``lines`` wanted. ``whole`` marks a line listed under its own
-    hash, where it meets lines that have one word more. Lines with a word replaced meet under a hash
-    that includes the word's place.
+    ``whole`` marks a line listed under its own hash, where it meets lines that have one word more.
+    Lines with a word replaced meet under a hash that includes the word's place.
     """
 
     def versions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 1):
             lines = Lines(part.column(1))
-            wanted = {(i, n) for i, numbers in enumerate(part.column(2).to_pylist()) for n in numbers}
-            kept = np.array([i for i, at in enumerate(zip(lines.text.tolist(), lines.number.tolist(), strict=True)) if at in wanted], np.int64)
-            count = (lines.ends - lines.starts)[kept]
-            shorter, place = deletion_hashes(lines.words, lines.starts[kept], lines.ends[kept])
+            count = lines.ends - lines.starts
+            shorter, place = deletion_hashes(lines.words, lines.starts, lines.ends)
             replaced = mixed(shorter + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD1342543DE82EF95))
-            content = lines.contents[kept]
+            content = lines.contents
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([content, shorter, replaced]).view(np.int64)),
                     pa.array(np.concatenate([content, np.repeat(content, count), np.repeat(content, count)]).view(np.int64)),
-                    pa.array(np.arange(len(kept) + 2 * len(shorter)) < len(kept)),
-                    pa.array(np.arange(len(kept) + 2 * len(shorter)) >= len(kept) + len(shorter)),
+                    pa.array(np.arange(len(content) + 2 * len(shorter)) < len(content)),
+                    pa.array(np.arange(len(content) + 2 * len(shorter)) >= len(content) + len(shorter)),
                 ],
                 names=["version", "content", "whole", "replaced"],
             )
 
-    return rows.mapInArrow(versions, "version long, content long, whole boolean, replaced boolean")
+    return texts.select("content", "words").mapInArrow(versions, "version long, content long, whole boolean, replaced boolean")
 
 
-def one_word_apart(a: list[str], b: list[str]) -> bool:
-    """True if at most one word must be inserted, deleted or replaced to turn ``a`` into ``b``."""
-    same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-    return a[same + (len(a) >= len(b)) :] == b[same + (len(b) >= len(a)) :]
-
-
-def words_apart(a: list[str], b: list[str], most: int) -> bool:
+def words_apart(a: list[bytes], b: list[bytes], most: int) -> bool:
     """True if at most ``most`` words must be inserted, deleted or replaced to turn ``a`` into ``b``.
 
     For each number of changes and each shift between the lines, it keeps how far ``a`` can be matched.
@@ -160,13 +172,8 @@ def words_apart(a: list[str], b: list[str], most: int) -> bool:
 
 @F.arrow_udf(T.BooleanType())
 def _few_changes(later: pa.Array, earlier: pa.Array) -> pa.Array:
-    pairs = ((x.split(), y.split()) for x, y in zip(later.to_pylist(), earlier.to_pylist(), strict=True))
-    return pa.array([words_apart(x, y, len(x) // WORDS_PER_CHANGE) for x, y in pairs], pa.bool_())
-
-
-@F.arrow_udf(T.BooleanType())
-def _near(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([one_word_apart(x.split(), y.split()) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.bool_())
+    pairs = ((x.encode().split(), y.encode().split()) for x, y in zip(later.to_pylist(), earlier.to_pylist(), strict=True))
+    return pa.array([words_apart(x, y, max(len(x) // WORDS_PER_CHANGE, 1)) for x, y in pairs], pa.bool_())
 
 
 @F.arrow_udf(T.StringType())
@@ -178,51 +185,58 @@ def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def near_copies(lines: DataFrame, firsts: DataFrame, rows: DataFrame) -> DataFrame:
-    """``content`` of all lines of which an earlier line is at most one word away."""
+def lines_with_shared_half(firsts: DataFrame) -> DataFrame:
+    """``content`` of the lines that share a half with another line."""
     halves = firsts.select("content", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b").select("half")
-    some = firsts.join(halves.join(shared, "half", "left_semi").select("content").distinct(), "content", "left_semi").select("content", "first")
-    some = stored(some, "lines")
-    wanted = some.groupBy(F.col("first.row").alias("row")).agg(F.collect_list("first.line").alias("lines"))
-    likely, _ = split_by_keys(rows.select("row", "text"), "row", wanted)
-    texts = stored(likely.join(wanted, "row").dropDuplicates(["row"]), "line_texts")
-    versions = stored(list_versions(texts.select("row", "text", "lines")).join(some, "content"), "line_versions")
+    return halves.join(shared, "half", "left_semi").select("content").distinct()
+
+
+def shared_marks(rows: DataFrame) -> DataFrame:
+    """The marks that stand in several lines, with the lines' ``content`` hashes and the marks' ``place``.
+
+    A line has many marks, so even a passage that stands in a third of all lines fills no large part of one task.
+    """
+    same = W.partitionBy("mark")
+    marks = list_marks(rows).withColumns({"_a": F.min("content").over(same), "_b": F.max("content").over(same)})
+    return marks.where("_a <> _b").drop("_a", "_b").distinct()
+
+
+def _texts_of(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """``lines`` with their text as ``words``. Only lines that may be wanted are shuffled."""
+    place = F.xxhash64("row", "line").alias("at")
+    likely, _ = split_by_keys(rows.select("row", "text"), "row", lines.select("row"))
+    likely, _ = split_by_keys(likely.select("row", F.posexplode(F.split("text", "\n")).alias("line", "words")).select("words", place), "at", lines.select(place))
+    return lines.withColumn("at", place).join(likely, "at").drop("at", "row", "line").dropDuplicates(["content"])
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``content`` of the lines in ``pairs`` that are close enough to their ``earlier`` line."""
+    words = texts.select("content", "words")
+    both = pairs.distinct().join(words, "content").join(words.withColumnsRenamed({"content": "earlier", "words": "earlier_words"}), "earlier")
+    return stored(both.where(_few_changes("words", "earlier_words")).select("content").distinct(), "near_lines")
+
+
+def copies_by_version(texts: DataFrame) -> DataFrame:
+    """``content`` of all lines of which an earlier line is one word away."""
+    listed = texts.where(F.col("size") <= MAX_WORDS_LISTED)
+    versions = stored(list_versions(listed).join(listed.select("content", "first"), "content"), "line_versions")
     place = F.struct("first", "content")
     earliest = versions.groupBy("version").agg(
         F.min(F.when(F.col("whole"), place)).alias("whole_first"), F.min(F.when(~F.col("whole"), place)).alias("part_first"), F.count(F.lit(1)).alias("n")
     ).where("n > 1")
     other = F.when(F.col("whole") | F.col("replaced"), F.col("part_first")).otherwise(F.col("whole_first"))
     met = versions.join(earliest, "version").withColumn("_other", other).where(F.col("_other.first") < F.col("first"))
-    pairs = met.select("content", "first", F.col("_other.content").alias("earlier"), F.col("_other.first").alias("earlier_first")).distinct()
-    line_of = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    line_of = line_of.join(some.select("content", F.col("first.row").alias("row"), F.col("first.line").alias("line")), ["row", "line"]).select("content", "words")
-    checked = pairs.join(line_of, "content").join(line_of.select(F.col("content").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-    return checked.where(_near("words", "earlier_words")).select("content").distinct()
-
-
-def _confirmed(pairs: DataFrame, firsts: DataFrame, rows: DataFrame) -> DataFrame:
-    """``content`` of the lines in ``pairs`` that are close enough to their ``earlier`` line."""
-    pairs = stored(pairs.distinct(), "line_pairs")
-    wanted = pairs.select(F.explode(F.array("content", "earlier")).alias("content")).distinct()
-    wanted = stored(firsts.join(wanted, "content", "left_semi").select("content", F.col("first.row").alias("row"), F.col("first.line").alias("line")), "lines")
-    likely, _ = split_by_keys(rows.select("row", "text"), "row", wanted.select("row"))
-    texts = likely.select("row", F.posexplode(F.split("text", "\n")).alias("line", "words")).join(wanted, ["row", "line"])
-    texts = stored(texts.select("content", "words").dropDuplicates(["content"]), "line_texts")
-    both = pairs.join(texts, "content").join(texts.select(F.col("content").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-    return stored(both.where(_few_changes("words", "earlier_words")).select("content").distinct(), "near_lines")
+    return _confirmed(met.select("content", F.col("_other.content").alias("earlier")), texts)
 
 
-def changed_copies(firsts: DataFrame, rows: DataFrame, known: DataFrame) -> DataFrame:
+def copies_by_mark(marks: DataFrame, texts: DataFrame) -> DataFrame:
     """``content`` of long lines with an earlier line at most one word in ``WORDS_PER_CHANGE`` away.
 
-    Lines are compared with the earliest line of each mark first; only those not found that way, nor
-    ``known`` already, are compared with all earlier lines they share a mark with.
+    Lines are compared with the earliest line of each mark first. Only those not found that way are
+    compared with all earlier lines that have the mark at about the same place and are about as long.
     """
-    marked = firsts.select("content", "first", "size", F.explode(F.arrays_zip("marks", "places")).alias("_m"))
-    marked = marked.select(F.col("_m.marks").alias("mark"), F.struct("first", "content", "size", F.col("_m.places").alias("place")).alias("at"))
-    shared = marked.groupBy("mark").agg(F.min("at").alias("head"), F.max("at.content").alias("_x"), F.min("at.content").alias("_y")).where("_x <> _y").select("mark", "head")
-    met = stored(marked.join(shared, "mark"), "marked_lines")
+    met = stored(marks.join(texts.select("content", "first", "size"), "content").select("mark", F.struct("first", "content", "size", "place").alias("at")), "marked_lines")
     most = F.floor(F.col("at.size") / WORDS_PER_CHANGE)
 
     def fits(other: str) -> Column:
@@ -230,11 +244,11 @@ def changed_copies(firsts: DataFrame, rows: DataFrame, known: DataFrame) -> Data
         return (F.col(f"{other}.first") < F.col("at.first")) & (most > 1) & (apart <= most)
 
     pair = lambda other: (F.col("at.content").alias("content"), F.col(f"{other}.content").alias("earlier"))
-    open_lines = met.join(known.select(F.col("content").alias("_known")), F.col("at.content") == F.col("_known"), "left_anti")
-    found = _confirmed(open_lines.where(fits("head")).select(*pair("head")), firsts, rows)
-    open_lines = open_lines.join(found.select(F.col("content").alias("_found")), F.col("at.content") == F.col("_found"), "left_anti")
-    others = met.where(F.col("at.content") != F.col("head.content")).select("mark", F.col("at").alias("other"))
-    return found.unionByName(_confirmed(open_lines.join(others, "mark").where(fits("other")).select(*pair("other")), firsts, rows))
+    heads = met.groupBy("mark").agg(F.min("at").alias("head"))
+    found = _confirmed(met.join(heads, "mark").where(fits("head")).select(*pair("head")), texts)
+    open_lines = met.join(found.select(F.col("content").alias("_found")), F.col("at.content") == F.col("_found"), "left_anti")
+    others = met.select("mark", F.col("at").alias("other"))
+    return found.unionByName(_confirmed(open_lines.join(others, "mark").where(fits("other")).select(*pair("other")), texts))
 
 
 def remove_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -244,21 +258,25 @@ def remove_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     line has the same words, up to one word inserted, deleted or replaced, or one in every
     ``WORDS_PER_CHANGE`` words of the line if that is more. Lines of fewer than
     ``MIN_WORDS`` words always stay; those of fewer than ``MIN_WORDS_NEAR`` go only if an earlier line
-    has exactly the same words. Null and empty texts stay as they are, and so do all other columns.
+    has exactly the same words. Null and empty texts stay as they are, and so do all other columns, but
+    for one named ``lines_removed``, which is replaced. An empty table gives an empty one.
     Rows that repeat both key and text keep the same lines.
     """
     row = F.xxhash64(F.col(key), F.col(text))
     rows = df.select(row.alias("row"), F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
     lines = stored(find_lines(rows), "lines")
-    firsts = lines.groupBy("content").agg(F.min(F.struct("id", "row", "line")).alias("first"), *(F.first(c).alias(c) for c in ("halves", "size", "marks", "places")), F.count(F.lit(1)).alias("n"))
+    firsts = lines.groupBy("content").agg(F.min(F.struct("id", "row", "line")).alias("first"), F.first("size").alias("size"), F.first("halves").alias("halves"), F.count(F.lit(1)).alias("n"))
     firsts = stored(firsts, "lines")
-    copies = stored(near_copies(lines, firsts, rows), "near_lines")
-    copies = copies.unionByName(changed_copies(firsts, rows, copies)).withColumn("near", F.lit(True))
+    marks = stored(shared_marks(rows), "line_marks")
+    wanted = lines_with_shared_half(firsts).unionByName(marks.select("content")).distinct()
+    wanted = stored(firsts.join(wanted, "content", "left_semi").select("content", "size", "first", "first.row", "first.line"), "lines")
+    texts = stored(_texts_of(wanted, rows), "line_texts")
+    copies = copies_by_version(texts).unionByName(copies_by_mark(marks, texts)).distinct().withColumn("near", F.lit(True))
     repeated = firsts.join(copies, "content", "left").where("n > 1 or near").select("content", "first", "near")
     gone = lines.select("row", "id", "line", "content").join(repeated, "content").where(F.col("near") | (F.struct("id", "row", "line") != F.col("first")))
     removed = stored(gone.groupBy("row").agg(F.collect_set("line").alias("_removed")).withColumnRenamed("row", "_at"), "removed_lines")
     likely, untouched = split_by_keys(df.withColumn("_at", row), "_at", removed)
-    joined = likely.join(removed, "_at", "left").unionByName(untouched.withColumn("_removed", F.lit(None).cast("array<long>")))
+    joined = likely.join(removed, "_at", "left").unionByName(untouched.withColumn("_removed", F.lit(None).cast("array<int>")))
     shorter = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(_without(F.coalesce(F.col(text), F.lit("")), "_removed"))
     return joined.withColumn(text, shorter).withColumn("lines_removed", F.coalesce(F.size("_removed"), F.lit(0))).drop("_at", "_removed")
 
