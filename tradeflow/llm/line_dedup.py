@@ -235,6 +235,8 @@ def copies_by_mark(marks: DataFrame, texts: DataFrame) -> DataFrame:
 
     Lines are compared with the earliest line of each mark first. Only those not found that way are
     compared with all earlier lines that have the mark at about the same place and are about as long.
+    These are joined by ranges of length and place, so a passage shared by lines that are
+    otherwise different brings few of them together.
     """
     met = stored(marks.join(texts.select("content", "first", "size"), "content").select("mark", F.struct("first", "content", "size", "place").alias("at")), "marked_lines")
     most = F.floor(F.col("at.size") / WORDS_PER_CHANGE)
@@ -247,8 +249,12 @@ def copies_by_mark(marks: DataFrame, texts: DataFrame) -> DataFrame:
     heads = met.groupBy("mark").agg(F.min("at").alias("head"))
     found = _confirmed(met.join(heads, "mark").where(fits("head")).select(*pair("head")), texts)
     open_lines = met.join(found.select(F.col("content").alias("_found")), F.col("at.content") == F.col("_found"), "left_anti")
-    others = met.select("mark", F.col("at").alias("other"))
-    return found.unionByName(_confirmed(open_lines.join(others, "mark").where(fits("other")).select(*pair("other")), texts))
+    level = lambda size: F.floor(10 * F.log(size))
+    cell = lambda place: F.floor(place / F.greatest(F.floor(F.exp(F.col("level") / 10) / 10), F.lit(1)))
+    near = lambda of, value: F.explode(F.sequence(of(F.greatest(value - most, F.lit(0))), of(value + most)))
+    others = met.select("mark", F.col("at").alias("other"), level(F.col("at.size")).alias("level")).withColumn("cell", cell(F.col("other.place")))
+    open_lines = open_lines.where(most > 1).withColumn("level", near(level, F.col("at.size"))).withColumn("cell", near(cell, F.col("at.place")))
+    return found.unionByName(_confirmed(open_lines.join(others, ["mark", "level", "cell"]).where(fits("other")).select(*pair("other")), texts))
 
 
 def remove_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
