@@ -236,9 +236,14 @@ def copies_by_mark(marks: DataFrame, texts: DataFrame) -> DataFrame:
     Lines are compared with the earliest line of each mark first. Only those not found that way are
     compared with all earlier lines that have the mark at about the same place and are about as long.
     These are joined by ranges of length and place, so a passage shared by lines that are
-    otherwise different brings few of them together.
+    otherwise different brings few of them together. Where two lines have several marks in a row in
+    common, they meet at the first of these alone.
     """
-    met = stored(marks.join(texts.select("content", "first", "size"), "content").select("mark", F.struct("first", "content", "size", "place").alias("at")), "marked_lines")
+    in_line = W.partitionBy("content").orderBy("place", "mark")
+    before = F.xxhash64(F.lag("mark").over(in_line), F.col("place") - F.lag("place").over(in_line))
+    marks = marks.withColumn("before", F.when(F.lag("mark").over(in_line).isNotNull(), before))
+    met = marks.join(texts.select("content", "first", "size"), "content").select("mark", F.struct("first", "content", "size", "place", "before").alias("at"))
+    met = stored(met, "marked_lines")
     most = F.floor(F.col("at.size") / WORDS_PER_CHANGE)
 
     def fits(other: str) -> Column:
@@ -254,7 +259,8 @@ def copies_by_mark(marks: DataFrame, texts: DataFrame) -> DataFrame:
     near = lambda of, value: F.explode(F.sequence(of(F.greatest(value - most, F.lit(0))), of(value + most)))
     others = met.select("mark", F.col("at").alias("other"), level(F.col("at.size")).alias("level")).withColumn("cell", cell(F.col("other.place")))
     open_lines = open_lines.where(most > 1).withColumn("level", near(level, F.col("at.size"))).withColumn("cell", near(cell, F.col("at.place")))
-    return found.unionByName(_confirmed(open_lines.join(others, ["mark", "level", "cell"]).where(fits("other")).select(*pair("other")), texts))
+    begins = F.col("at.before").isNull() | ~F.col("at.before").eqNullSafe(F.col("other.before"))
+    return found.unionByName(_confirmed(open_lines.join(others, ["mark", "level", "cell"]).where(fits("other") & begins).select(*pair("other")), texts))
 
 
 def remove_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
