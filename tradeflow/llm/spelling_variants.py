@@ -89,7 +89,9 @@ def near_words(words: DataFrame) -> DataFrame:
     Words are shuffled by signature once; the count and both sides of the join share that shuffle.
     """
     size = F.count(F.lit(1)).over(W.partitionBy("signature"))
-    listed = stored(_listed(words), "signatures").withColumn("size", size).where("size > 1")
+    # The join makes many more rows than it reads, so its tasks must not be merged by the size of their input.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = stored(_listed(words), "signatures").repartition(tasks, "signature").withColumn("size", size).where("size > 1")
     usual = listed.where(F.col("size") <= CROWD)
     other = usual.select("signature", F.col("word").alias("b"), F.col("n").alias("b_n"))
     near = (F.col("word") < F.col("b")) & (F.levenshtein("word", "b", 1) == 1)
@@ -116,7 +118,7 @@ def group_spellings(df: DataFrame, text: str) -> DataFrame:
     empty result. Columns other than ``text`` are not looked at.
     """
     words = stored(count_words(df, text).where(F.col("n") >= MIN_OCCURRENCES), "word_counts")
-    pairs = near_words(words)
+    pairs = stored(near_words(words), "near_words")
     both = pairs.select(F.col("a").alias("word"), F.struct((-F.col("b_n")).alias("n"), F.col("b").alias("form")).alias("near")).unionByName(
         pairs.select(F.col("b").alias("word"), F.struct((-F.col("a_n")).alias("n"), F.col("a").alias("form")).alias("near"))
     )
