@@ -281,3 +281,9 @@ def test_empty_tables(spark, model):
     results = [encode_texts(df, "doc_id", "text", model), count_tokens(df, "doc_id", "text", ["▁a"]), judge_documents(df), group_documents(df, "doc_id", "text"), remove_repeated_lines(df, "doc_id", "text")]
     assert [r.count() for r in results] == [0] * len(results)
     assert mix_documents(with_word_counts(df, "doc_id", "text", "source"), "doc_id", "source", "size").count() == 0
+
+
+def test_languages_without_any_label(spark):
+    df = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    found = label_languages(df, "doc_id", "text", learn_languages(df.where("lang is not null"), "text", "lang")).collect()
+    assert {(r.doc_id, r.lang_pred, r.score) for r in found} == {(1, "und", 0.0), (2, "und", 0.0)}

@@ -133,7 +133,7 @@ def label_languages(df: DataFrame, key: str, text: str, model: tuple[list[str],
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 1):
             words = Vocabulary(part.column(1))
-            if len(words):
+            if len(words) and names:
                 runs, sizes = _grams(words)
                 scores = np.add.reduceat(chances[runs], np.cumsum(sizes) - sizes)
                 allowed = np.vstack([written, np.ones(len(names), bool)])[_scripts(words) + 1]
