@@ -237,7 +237,29 @@ def test_main_text(spark):
 
 def test_an_article_keeps_its_header():
     page = "<body><article><header class='entry-header'><h1>A title</h1></header><p>Some text is here and goes on.</article></body>"
-    assert main_text(page, {"main": 1.0, "plain": 1.0, "linked": -1.0, "beside": -1.0, "tag": 0.5}) == "A title\nSome text is here and goes on."
+    assert main_text(page, WEIGHTS) == "A title\nSome text is here and goes on."
+
+
+WEIGHTS = {"main": 1.0, "plain": 1.0, "linked": -1.0, "beside": -1.0, "tag": 0.5}
+PARTS = ["A title", "Some text is here and goes on.", "And then it comes to its end after more words."]
+ARTICLE = f"<h1>{PARTS[0]}</h1><p>{PARTS[1]}</p><aside>{'Read this too. ' * 9}</aside><p>{PARTS[2]}</p>"
+COMMENTS = f"<div class='comments'><article><p>{'nice post ' * 30}</p></article></div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{ARTICLE}</article>{COMMENTS}",
+        f"<div><div><div><div class='content'>{ARTICLE}</div></div></div></div>{COMMENTS}",
+        f"<div class='has-sidebar'><article>{ARTICLE}</article></div>",
+        f"<div class='sidebar-layout'><div class='widget'><article>{ARTICLE}</article></div></div>",
+        f"<article class='post comments-open'>{ARTICLE}{COMMENTS}</article>",
+        f"<main><article><h1>{PARTS[0]}</h1><p>{PARTS[1]}</article><div class='menu'>{'<a href=x>go</a> ' * 40}</div><article><p>{PARTS[2]}</article></main>",
+    ],
+)
+def test_articles_come_back_whole(page):
+    """Page layouts made up for this test."""
+    assert main_text(f"<html><body><nav>Home</nav>{page}<footer>The end</footer></body></html>", WEIGHTS).split("\n") == PARTS
 
 
 def test_mixed_languages_are_told_apart(spark):

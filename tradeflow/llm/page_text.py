@@ -2,8 +2,9 @@
 
 A page is a row of words and tags. Words score by where they stand and tags cost a little, with
 weights learned from pages that mark their own main text. One pass finds the run of the row with the
-highest sum: the main text. It then grows to the whole element around it, and what is known not to be
-text of the article, such as adverts or forms inside it, is left out.
+highest sum: the main text. It then grows to the outermost ``article`` or ``main`` element around it, or
+on pages without one to the nearest container, and what is known not to be text of the article, such as
+adverts or forms inside it, is left out.
 """
 
 from __future__ import annotations
@@ -33,13 +34,19 @@ BESIDE_NAMES = (
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted recommended related replies respond share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
 )
+# Words that turn such a name into the state of an element that may hold anything, as in "has-sidebar" or "comments-open".
+STATES = "has no with without open closed enabled disabled"
 MAIN = "article main"
+# Elements that hold the parts of a text, rather than a part of it.
+CONTAINERS = "html body div section article main center td"
 BLOCKS = (
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li "
     "main menu nav ol p pre section summary table tbody td tfoot th thead tr ul"
 )
 VOID = "area base br col embed hr img input link meta source track wbr"
-_UNSEEN, _BESIDE, _BESIDE_NAMES, _MAIN, _BLOCKS, _VOID = (frozenset(x.split()) for x in (UNSEEN, BESIDE, BESIDE_NAMES, MAIN, BLOCKS, VOID))
+_BESIDE, _BESIDE_NAMES, _STATES, _MAIN, _CONTAINERS, _BLOCKS, _VOID = (
+    frozenset(x.split()) for x in (BESIDE, BESIDE_NAMES, STATES, MAIN, CONTAINERS, BLOCKS, VOID)
+)
 _RAW = "script|style|noscript|template|svg|canvas|iframe|object|title"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -67,30 +74,43 @@ class Piece(NamedTuple):
     tags: int
 
 
-def _place(outer: str, tag: str, attributes: str) -> str:
-    """What an element's text is: ``beside``, ``main``, or ``plain``; inner marks win, but for ``beside``."""
-    if outer == "beside":
-        return outer
-    if tag == "header" and outer == "main":  # holds the article's own title, whatever its class
+def _named_beside(attributes: str) -> bool:
+    """True if a class, id or role says that an element holds something other than the article."""
+    for name in "\n".join("".join(found) for found in _NAMES.findall(attributes)).lower().split():
+        words = set(re.split(r"[^a-z]+", name))
+        if not _BESIDE_NAMES.isdisjoint(words) and _STATES.isdisjoint(words):
+            return True
+    return False
+
+
+def _place(outer: str, tag: str, named: bool) -> str:
+    """What an element's text is: ``beside`` by its tag, ``named`` so by its class alone, ``main`` or ``plain``."""
+    if outer == "beside" or (tag == "header" and outer == "main"):  # a header in an article holds the article's title
         return outer
     if tag in _BESIDE:
         return "beside"
-    names = {n for found in _NAMES.findall(attributes) for n in re.split(r"[^a-z]+", "".join(found).lower())} if attributes else ()
-    if tag not in ("html", "body") and not _BESIDE_NAMES.isdisjoint(names):
-        return "beside"
+    if outer == "named" or named:
+        return "named"
     return "main" if tag in _MAIN else outer
 
 
-def read_pieces(page: str) -> list[Piece]:
-    """The texts of a page in order. Unclosed and misplaced tags are tolerated, as browsers do."""
-    pieces, stack, at, block, tags, number = [], [Element("", 0, "plain")], 0, 0, 0, 0
+def read_pieces(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[Piece], list[str]]:
+    """The texts of a page in order, and the tags of its elements by number.
+
+    Unclosed and misplaced tags are tolerated, as browsers do. If a page has no main text but elements
+    whose class speaks against them hold a ``main`` element or an article with the page's title, then the
+    page is read again with these ``spared``.
+    """
+    pieces, stack, at, block, tags, elements = [], [Element("", 0, "plain")], 0, 0, 0, [""]
+    holders: set[int] = set()
 
     def text(upto: int) -> None:
         nonlocal tags
         if upto > at:
             top = stack[-1]
             linked = top.place == "plain" and any(e.tag in ("a", "li") for e in stack)
-            pieces.append(Piece(page[at:upto], "linked" if linked else top.place, tuple(e.number for e in stack), block, tags))
+            place = "linked" if linked else "beside" if top.place == "named" else top.place
+            pieces.append(Piece(page[at:upto], place, tuple(e.number for e in stack), block, tags))
             tags = 0
 
     for found in _MARKUP.finditer(page):
@@ -103,7 +123,7 @@ def read_pieces(page: str) -> list[Piece]:
         if tag in _BLOCKS:
             block += 1
         elif tag == "br":
-            pieces.append(Piece(" ", stack[-1].place, (), block, 0))
+            pieces.append(Piece(" ", "beside" if stack[-1].place == "named" else stack[-1].place, (), block, 0))
         if found["end"]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
@@ -112,10 +132,16 @@ def read_pieces(page: str) -> list[Piece]:
             if tag in ("p", "li") or tag in _BLOCKS:
                 while len(stack) > 1 and stack[-1].tag in ("p", "b", "i", "a", "em", "strong", "span", "u", tag if tag == "li" else "p"):
                     stack.pop()
-            number += 1
-            stack.append(Element(tag, number, _place(stack[-1].place, tag, found["more"])))
+            number, outer = len(elements), stack[-1].place
+            named = number not in spared and tag not in ("html", "body") and _named_beside(found["more"])
+            if outer == "named" and not named and (tag == "main" or (tag == "h1" and any(e.tag in _MAIN for e in stack))):
+                holders.update(e.number for e in stack if e.place == "named")
+            elements.append(tag)
+            stack.append(Element(tag, number, _place(outer, tag, named)))
     text(len(page))
-    return pieces
+    if not holders <= spared and not any(p.place == "main" and p.text.strip() for p in pieces):
+        return read_pieces(page, spared | holders)
+    return pieces, elements
 
 
 def word_weights(pages: DataFrame, page: str) -> dict[str, float]:
@@ -131,7 +157,7 @@ def word_weights(pages: DataFrame, page: str) -> dict[str, float]:
         sums: Counter = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                pieces = read_pieces(text or "")
+                pieces, _ = read_pieces(text or "")
                 if any(p.place == "main" for p in pieces):
                     for p in pieces:
                         sums["words", p.place] += len(p.text.split())
@@ -155,7 +181,7 @@ def word_weights(pages: DataFrame, page: str) -> dict[str, float]:
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The main text of one page: its blocks in page order, one a line; empty if there is none."""
-    pieces = read_pieces(page)
+    pieces, elements = read_pieces(page)
     best = total = 0.0
     start, span = 0, None
     for i, piece in enumerate(pieces):
@@ -169,10 +195,8 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         return ""
     inside = [p.around for p in pieces[span[0] : span[1] + 1] if p.around and p.place != "beside"]
     shared = set(inside[0]).intersection(*inside[1:])
-    named = {n for p in pieces if p.place == "main" for n in p.around}
-    holder = max(shared)
-    if holder not in named and len(shared) > 3:
-        holder = sorted(shared)[-2]
+    main = [n for n in shared if elements[n] in _MAIN]
+    holder = min(main) if main else max(n for n in shared if n == 0 or elements[n] in _CONTAINERS)
     first = next(i for i, p in enumerate(pieces) if holder in p.around)
     last = next(i for i in range(len(pieces) - 1, -1, -1) if holder in pieces[i].around)
     blocks: dict[int, list[str]] = {}
