@@ -30,7 +30,7 @@ MIN_OCCURRENCES = 3
 # A word's form must be at least this many times as frequent.
 LEAD = 2
 PARTS = 7
-CROWD = 200
+CROWD = 32
 _ASCII_LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 _LATIN_LEAD = 0xC3  # the first byte of U+00C0 to U+00FF
 
@@ -91,7 +91,7 @@ def near_words(words: DataFrame) -> DataFrame:
     size = F.count(F.lit(1)).over(W.partitionBy("signature"))
     # The join makes many more rows than it reads, so its tasks must not be merged by the size of their input.
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = stored(_listed(words), "signatures").repartition(tasks, "signature").withColumn("size", size).where("size > 1")
+    listed = _listed(words).repartition(tasks, "signature").withColumn("size", size).where("size > 1")
     usual = listed.where(F.col("size") <= CROWD)
     other = usual.select("signature", F.col("word").alias("b"), F.col("n").alias("b_n"))
     near = (F.col("word") < F.col("b")) & (F.levenshtein("word", "b", 1) == 1)
