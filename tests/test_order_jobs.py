@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 from collections import Counter
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from tradeflow.operators import chains
 from tradeflow.operators.chains import follow_links
 from tradeflow.operators.history import dated_versions
-from tradeflow.plans import exchange, facts, forecasting, orders, reshaping
+from tradeflow.plans import exchange, facts, forecasting, ledger, orders, reshaping
+from tradeflow.sources.tables import read_table
 from tradeflow.sources.xml_feeds import read_files, write_files
 
 
@@ -169,3 +171,45 @@ def test_rules_that_extract_lines_break(spark, tmp_path):
         ],
         key=str,
     )
+
+
+@pytest.mark.parametrize("per_cell", [16, 1, 10_000])
+def test_payments_settle_the_oldest_debts_first(spark, tmp_path, per_cell):
+    rng = random.Random(6)
+    rows = []
+    for i in range(900):
+        customer = rng.choice([1, 1, 1, 2, 3, 4])  # customer 4 pays nothing
+        amount = Decimal(rng.choice([1, 250, 999, 100_000, 0]) + rng.randrange(3)) / 100
+        rows.append((i, customer, rng.choice([None, i]), datetime.date(2015, 1, rng.randint(1, 28)), amount * (1 if customer == 4 else rng.choice([1, -1]))))
+    expected = set()
+    for customer in (1, 2, 3):
+        debts, credits = ([[*r] for r in sorted(rows, key=lambda r: (r[3], r[0])) if r[1] == customer and r[4] * sign > 0] for sign in (1, -1))
+        while debts and credits:
+            paid = min(debts[0][4], -credits[0][4])
+            expected.add((customer, debts[0][0], credits[0][0], debts[0][2], paid, max(debts[0][3], credits[0][3])))
+            debts[0][4] -= paid
+            credits[0][4] += paid
+            debts, credits = debts[not debts[0][4] :], credits[not credits[0][4] :]
+    schema = "customer_transaction_id long, customer_id long, invoice_id long, transaction_date date, transaction_amount decimal(18,2)"
+    spark.createDataFrame(rows + rows[:50], schema).write.parquet(str(tmp_path / "customer_transactions.parquet"))
+    found = [tuple(r) for r in ledger.customer_payment_allocation(spark, str(tmp_path), per_cell).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
+def test_charged_prices_beside_feed_prices(spark, sf001):
+    received = {r.file_id: r.received_at for r in read_table(spark, sf001, "inbound_files", "file_id", "received_at").collect()}
+    names = {r.stock_item_name: r.stock_item_id for r in read_table(spark, sf001, "stock_items", "stock_item_id", "stock_item_name").collect()}
+    prices: dict[int, list] = {}
+    for r in exchange.stock_item_xml_shred(spark, sf001).collect():
+        if None not in tuple(r) and r.stock_item_name.strip(" ") in names:
+            prices.setdefault(names[r.stock_item_name.strip(" ")], []).append((received[r.file_id], r.file_id, r.item_position, r.unit_price))
+    days = {r.order_id: datetime.datetime.combine(r.order_date, datetime.time()) for r in read_table(spark, sf001, "customer_orders", "order_id", "order_date").collect()}
+    expected = set()
+    for r in read_table(spark, sf001, "order_lines", "order_line_id", "order_id", "stock_item_id", "quantity", "unit_price").distinct().collect():
+        if r.order_id in days:
+            _, file_id, _, price = max((p for p in prices.get(r.stock_item_id, ()) if p[0] < days[r.order_id]), default=(None,) * 4)
+            apart = None if price is None or r.unit_price is None else (r.unit_price - price) * r.quantity
+            expected.add((r.order_line_id, r.order_id, r.stock_item_id, r.unit_price, price, file_id, apart))
+    found = [tuple(r) for r in exchange.order_line_price_audit(spark, sf001).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert any(r[5] for r in found)

@@ -247,3 +247,54 @@ def customer_receivables_ageing(spark: SparkSession, tables_dir: str, as_of: str
         money_sum("_open").alias("total_open"),
         F.min("_due").alias("oldest_due_date"),
     )
+
+
+CUSTOMER_PAYMENT_ALLOCATION_SQL = """
+WITH t AS (SELECT DISTINCT customer_transaction_id AS id, customer_id, invoice_id, transaction_date, transaction_amount AS signed,
+                  abs(transaction_amount) AS amount
+           FROM customer_transactions WHERE transaction_amount <> 0),
+s AS (SELECT *, sum(amount) OVER (PARTITION BY customer_id, signed > 0 ORDER BY transaction_date, id ROWS UNBOUNDED PRECEDING) AS upto FROM t)
+SELECT d.customer_id, d.id AS debt_id, c.id AS credit_id, d.invoice_id,
+       CAST(least(d.upto, c.upto) - greatest(d.upto - d.amount, c.upto - c.amount) AS DECIMAL(38,2)) AS paid_amount,
+       greatest(d.transaction_date, c.transaction_date) AS paid_on
+FROM s d JOIN s c ON d.customer_id = c.customer_id AND d.signed > 0 AND c.signed < 0
+WHERE least(d.upto, c.upto) > greatest(d.upto - d.amount, c.upto - c.amount)
+"""
+
+
+def customer_payment_allocation(spark: SparkSession, tables_dir: str, per_cell: int = 16) -> DataFrame:
+    """Which payment or credit settled which debt of a customer, by how much and when; oldest debts first.
+
+    A customer's debts, laid end to end, cover a line from 0 to their total, and so do the credits. A
+    credit pays the debts that it lies over. The line is cut into cells that hold about ``per_cell``
+    transactions, and only debts and credits in the same cell are compared, so a customer with very many
+    transactions is spread over many tasks. Running totals are taken over days first, then within a day.
+    """
+    columns = ("customer_transaction_id", "customer_id", "invoice_id", "transaction_date", "transaction_amount")
+    entries = drop_resent(read_table(spark, tables_dir, "customer_transactions", *columns).where("transaction_amount <> 0"), "customer_transaction_id")
+    entries = entries.withColumns({"is_debt": F.col("transaction_amount") > 0, "amount": F.abs("transaction_amount")})
+    day = ["customer_id", "is_debt", "transaction_date"]
+    days = entries.groupBy(*day).agg(money_sum("amount").alias("total"), F.count(F.lit(1)).alias("n"))
+    earlier = W.partitionBy("customer_id", "is_debt").orderBy("transaction_date").rowsBetween(W.unboundedPreceding, -1)
+    widths = days.groupBy("customer_id").agg((per_cell * F.sum("total").cast("double") / F.sum("n")).alias("width"))
+    days = days.withColumn("before", F.coalesce(F.sum("total").over(earlier), F.lit(0)).cast(MONEY_SUM)).join(widths, "customer_id")
+    in_day = W.partitionBy(*day).orderBy("customer_transaction_id").rowsBetween(W.unboundedPreceding, 0)
+    upto = (F.col("before") + F.sum("amount").over(in_day)).cast(MONEY_SUM)
+    cell = lambda at: F.floor(at.cast("double") / F.col("width"))
+    spans = (
+        entries.join(days.select(*day, "before", "width"), day)
+        .withColumn("upto", upto)
+        .withColumn("since", (F.col("upto") - F.col("amount")).cast(MONEY_SUM))
+        .withColumn("cell", F.explode(F.sequence(cell(F.col("since")), cell(F.col("upto")))))
+    )
+    debts = spans.where("is_debt").select(
+        "customer_id", "cell", "width", F.col("customer_transaction_id").alias("debt_id"), "invoice_id", "since", "upto", "transaction_date"
+    )
+    credits = spans.where("not is_debt").select(
+        "customer_id", "cell", F.col("customer_transaction_id").alias("credit_id"), F.col("since").alias("_since"), F.col("upto").alias("_upto"), F.col("transaction_date").alias("_date")
+    )
+    begin = F.greatest("since", "_since")
+    met = debts.join(credits, ["customer_id", "cell"]).where((F.least("upto", "_upto") > begin) & (F.col("cell") == cell(begin)))
+    return met.select(
+        "customer_id", "debt_id", "credit_id", "invoice_id", (F.least("upto", "_upto") - begin).cast(MONEY_SUM).alias("paid_amount"), F.greatest("transaction_date", "_date").alias("paid_on")
+    )

@@ -403,3 +403,48 @@ __all__ = [
     "salesperson_monthly_leaderboard",
     "stock_item_sales_summary",
 ]
+
+
+REGIONAL_SALES_ROLLUP_SQL = """
+WITH il AS (SELECT DISTINCT invoice_line_id, invoice_id, quantity, unit_price FROM invoice_lines),
+s AS (SELECT year(i.invoice_date) AS y, i.customer_id, ci.city_id, ci.city_name, ci.state_province_code, ci.state_province_name,
+             ci.country_id, ci.country_name, il.quantity * il.unit_price AS amount
+      FROM il JOIN invoices i USING (invoice_id) LEFT JOIN customers c ON c.customer_id = i.customer_id
+      LEFT JOIN cities ci ON ci.city_id = c.delivery_city_id),
+p AS (SELECT * FROM s WHERE y IS NOT NULL UNION ALL SELECT * REPLACE (NULL AS y) FROM s)
+SELECT CAST(y AS INTEGER) AS sale_year,
+       CASE grouping(country_id, state_province_code, city_id) WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country' ELSE 'total' END AS level,
+       country_id, state_province_code, city_id,
+       CASE grouping(country_id, state_province_code, city_id) WHEN 0 THEN min(city_name) WHEN 1 THEN min(state_province_name)
+            WHEN 3 THEN min(country_name) END AS place_name,
+       count(DISTINCT customer_id) AS buyer_count, CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
+FROM p GROUP BY GROUPING SETS ((y, country_id, state_province_code, city_id), (y, country_id, state_province_code), (y, country_id), (y))
+"""
+
+
+def regional_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and buyers by city, state, country and in total, for each year and (year NULL) for all years.
+
+    Lines are summed to one row per customer and year, and these to one per customer, before the place is
+    looked up. Each customer then stands once in every period, so buyers are counted without a distinct
+    count. Customers whose city isn't known form a place of their own, with NULL keys, on each level.
+    """
+    totals = invoice_line_totals(invoice_lines_by_invoice(spark, tables_dir)).select("invoice_id", "invoice_total")
+    invoices = read_table(spark, tables_dir, "invoices", "invoice_id", "customer_id", "invoice_date")
+    yearly = totals.join(invoices, "invoice_id").groupBy(F.year("invoice_date").alias("sale_year"), "customer_id").agg(money_sum("invoice_total").alias("amount"))
+    overall = yearly.groupBy("customer_id").agg(money_sum("amount").alias("amount")).withColumn("sale_year", F.lit(None).cast("int"))
+    customers = read_table(spark, tables_dir, "customers", "customer_id", "delivery_city_id")
+    cities = read_table(spark, tables_dir, "cities", "city_id", "city_name", "state_province_code", "state_province_name", "country_id", "country_name")
+    placed = (
+        yearly.where("sale_year IS NOT NULL").unionByName(overall)
+        .join(customers, "customer_id", "left")
+        .join(cities, F.col("delivery_city_id") == F.col("city_id"), "left")
+    )
+    year, country, state, city = (F.col(c) for c in ("sale_year", "country_id", "state_province_code", "city_id"))
+    level = F.when(F.grouping("city_id") == 0, "city").when(F.grouping("state_province_code") == 0, "state").when(F.grouping("country_id") == 0, "country").otherwise("total")
+    sums = placed.groupingSets([[year, country, state, city], [year, country, state], [year, country], [year]], year, country, state, city).agg(
+        level.alias("level"), F.min("city_name").alias("_city"), F.min("state_province_name").alias("_state"), F.min("country_name").alias("_country"),
+        F.count(F.lit(1)).alias("buyer_count"), money_sum("amount").alias("total_amount"),
+    )
+    name = F.when(F.col("level") == "city", F.col("_city")).when(F.col("level") == "state", F.col("_state")).when(F.col("level") == "country", F.col("_country"))
+    return sums.select("sale_year", "level", "country_id", "state_province_code", "city_id", name.alias("place_name"), "buyer_count", "total_amount")
