@@ -6,11 +6,12 @@ under a hash are near copies. Two such lines also share their first or their sec
 that share a half with another line are listed under their versions, which spares most of the corpus
 that step and loses nothing.
 
-Of a long line one word in twenty may be changed. Some run of ``SHARED_WORDS`` words is then left as it
-was. Each long line is listed under marks: of every few neighbouring runs of ``MARK_WORDS`` words the one
-of lowest hash. Equal runs of ``SHARED_WORDS`` words have a mark in common, so near copies always meet.
+Of a long line one word in twenty may be changed. Its words are dealt into classes by their hashes, and
+it is listed under what is left of it once all words but those of one class are deleted. A change touches
+two classes at most, so with more than twice as many classes as changes one class is left as it was. Its
+words stand all over the line: a passage that otherwise different lines share does not bring them together.
 
-Most lines share neither a half nor a mark with any other. Only the texts of those that do are gathered.
+Most lines share neither a half nor a class with any other. Only the texts of those that do are gathered.
 """
 
 from __future__ import annotations
@@ -31,11 +32,13 @@ from tradeflow.sources.tables import read_table
 MIN_WORDS = 4
 MIN_WORDS_NEAR = 8
 WORDS_PER_CHANGE = 20
-MARK_WORDS, SHARED_WORDS = 5, 13
 # The shortest line that may be an earlier copy of one with two changes.
-MIN_WORDS_MARKED = 2 * WORDS_PER_CHANGE - 2
+MIN_WORDS_DEALT = 2 * WORDS_PER_CHANGE - 2
+# Classes that a line is not listed under, those with the fewest words.
+SPARE_CLASSES = 2
 # The longest line that may be an earlier copy of one with a single change.
 MAX_WORDS_LISTED = 2 * WORDS_PER_CHANGE
+SKETCH_BITS = 256
 
 
 class Lines:
@@ -58,20 +61,40 @@ def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def find_marks(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Marks of the lines ``words[start:end]``: how many each line has, their hashes and places in it."""
-    window = SHARED_WORDS - MARK_WORDS + 1
-    windows = np.where(ends - starts >= MIN_WORDS_MARKED, ends - starts - SHARED_WORDS + 1, 0)
-    if not windows.any():
-        return np.zeros(len(starts), np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
-    at = np.arange(len(words) - MARK_WORDS + 1)
-    runs = range_hashes(words, at, at + MARK_WORDS)
-    begin = expand(windows, starts)
-    lowest = begin + np.lib.stride_tricks.sliding_window_view(runs, window)[begin].argmin(axis=1)
-    line = np.repeat(np.arange(len(starts)), windows)
-    new = (np.diff(lowest, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0)
-    lowest, line = lowest[new], line[new]
-    return np.bincount(line, minlength=len(starts)), runs[lowest], lowest - starts[line]
+def size_levels(longest: int) -> np.ndarray:
+    """Where the levels of line length begin, in words, up to one beyond lines of ``longest`` words."""
+    steps = 1 << np.arange(max(longest, 1).bit_length() + 1)
+    return np.sort(np.concatenate([2 * WORDS_PER_CHANGE * steps, 3 * WORDS_PER_CHANGE * steps]))
+
+
+def class_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What is left of the lines ``words[start:end]`` in each class: the line's number and the hash.
+
+    Lines are compared with the number of classes that suits the later one's level of length. So a line
+    is listed for its own level and, if it is near a bound, for the next one. Small classes are alike in
+    many lines. The ``SPARE_CLASSES`` smallest are left out, and there are as many more: of the classes
+    that two near copies have in common, the largest is always listed for both.
+    """
+    size = ends - starts
+    levels = size_levels(int(size.max(initial=0)))
+    level_of = lambda n: np.searchsorted(levels, np.maximum(n, levels[0]), "right") - 1
+    lowest = level_of(size * WORDS_PER_CHANGE // (WORDS_PER_CHANGE + 1))
+    highest = level_of(size * WORDS_PER_CHANGE // (WORDS_PER_CHANGE - 1))
+    line = np.repeat(np.arange(len(size)), np.where(size >= MIN_WORDS_DEALT, highest - lowest + 1, 0))
+    level = lowest[line] + (np.diff(line, prepend=-1) == 0)
+    classes = 2 * ((levels[level + 1] - 1) // WORDS_PER_CHANGE) + 1 + SPARE_CLASSES
+    begins = np.cumsum(classes) - classes
+    held = words[expand(size[line], starts[line])]
+    at = np.repeat(begins, size[line]) + (mixed(held) % np.repeat(classes, size[line]).astype(np.uint64)).astype(np.int64)
+    sizes = np.bincount(at, minlength=int(classes.sum()))
+    stops = np.cumsum(sizes)
+    number = expand(classes, np.zeros_like(classes))
+    hashes = range_hashes(held[np.argsort(at, kind="stable")], stops - sizes, stops)
+    hashes = mixed(hashes + (np.repeat(level, classes) * 0x10000 + number + 1).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+    entry = np.repeat(np.arange(len(line)), classes)
+    order = np.lexsort((hashes, sizes, entry))
+    listed = order[number >= SPARE_CLASSES]
+    return line[entry[listed]], hashes[listed]
 
 
 def find_lines(rows: DataFrame) -> DataFrame:
@@ -106,19 +129,17 @@ def find_lines(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(find, "row long, id long, line int, content long, size int, halves array<long>")
 
 
-def list_marks(rows: DataFrame) -> DataFrame:
-    """Each long line's ``content`` hash under its marks, with their ``place`` in the line."""
+def list_classes(rows: DataFrame) -> DataFrame:
+    """Each long line's ``content`` hash under the hashes of its classes."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 0):
             lines = Lines(part.column(0))
-            marks, hashes, places = find_marks(lines.words, lines.starts, lines.ends)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(np.repeat(lines.contents, marks).view(np.int64)), pa.array(places.astype(np.int32))],
-                names=["mark", "content", "place"],
-            )
+            _, once = np.unique(lines.contents, return_index=True)
+            line, hashes = class_hashes(lines.words, lines.starts[once], lines.ends[once])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(lines.contents[once][line].view(np.int64))], names=["part", "content"])
 
-    return rows.select("text").mapInArrow(listed, "mark long, content long, place int")
+    return rows.select("text").mapInArrow(listed, "part long, content long")
 
 
 def list_versions(texts: DataFrame) -> DataFrame:
@@ -176,6 +197,16 @@ def _few_changes(later: pa.Array, earlier: pa.Array) -> pa.Array:
     return pa.array([words_apart(x, y, max(len(x) // WORDS_PER_CHANGE, 1)) for x, y in pairs], pa.bool_())
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _sketches(texts: pa.Array) -> pa.Array:
+    """For each line ``SKETCH_BITS`` bits: whether the number of its words with that hash is odd."""
+    lines = Lines(texts)
+    line = np.repeat(lines.text, lines.ends - lines.starts)
+    bit = (mixed(lines.words) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(line * SKETCH_BITS + bit, minlength=len(texts) * SKETCH_BITS) % 2
+    return _lists(np.full(len(texts), SKETCH_BITS // 64), np.packbits(odd.astype(np.uint8)).view(np.uint64))
+
+
 @F.arrow_udf(T.StringType())
 def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
     out = []
@@ -192,14 +223,14 @@ def lines_with_shared_half(firsts: DataFrame) -> DataFrame:
     return halves.join(shared, "half", "left_semi").select("content").distinct()
 
 
-def shared_marks(rows: DataFrame) -> DataFrame:
-    """The marks that stand in several lines, with the lines' ``content`` hashes and the marks' ``place``.
+def shared_classes(rows: DataFrame) -> DataFrame:
+    """The class hashes (``part``) that several different lines have, with the lines' ``content`` hashes.
 
-    A line has many marks, so even a passage that stands in a third of all lines fills no large part of one task.
+    A line has many classes, so even a line that stands in a third of all rows fills no large part of one task.
     """
-    same = W.partitionBy("mark")
-    marks = list_marks(rows).withColumns({"_a": F.min("content").over(same), "_b": F.max("content").over(same)})
-    return marks.where("_a <> _b").drop("_a", "_b").distinct()
+    same = W.partitionBy("part")
+    parts = list_classes(rows).withColumns({"_a": F.min("content").over(same), "_b": F.max("content").over(same)})
+    return parts.where("_a <> _b").select("part", "content").distinct()
 
 
 def _texts_of(lines: DataFrame, rows: DataFrame) -> DataFrame:
@@ -230,37 +261,28 @@ def copies_by_version(texts: DataFrame) -> DataFrame:
     return _confirmed(met.select("content", F.col("_other.content").alias("earlier")), texts)
 
 
-def copies_by_mark(marks: DataFrame, texts: DataFrame) -> DataFrame:
+def copies_by_class(parts: DataFrame, texts: DataFrame) -> DataFrame:
     """``content`` of long lines with an earlier line at most one word in ``WORDS_PER_CHANGE`` away.
 
-    Lines are compared with the earliest line of each mark first. Only those not found that way are
-    compared with all earlier lines that have the mark at about the same place and are about as long.
-    These are joined by ranges of length and place, so a passage shared by lines that are
-    otherwise different brings few of them together. Where two lines have several marks in a row in
-    common, they meet at the first of these alone.
+    Lines are compared with the earliest line of each class first, and only those not found that way with
+    all earlier lines of their classes. A changed word alters two bits of a line's sketch at most, so the
+    join itself leaves out nearly all pairs that are too different, before any text is read.
     """
-    in_line = W.partitionBy("content").orderBy("place", "mark")
-    before = F.xxhash64(F.lag("mark").over(in_line), F.col("place") - F.lag("place").over(in_line))
-    marks = marks.withColumn("before", F.when(F.lag("mark").over(in_line).isNotNull(), before))
-    met = marks.join(texts.select("content", "first", "size"), "content").select("mark", F.struct("first", "content", "size", "place", "before").alias("at"))
-    met = stored(met, "marked_lines")
+    sketched = texts.where(F.col("size") >= MIN_WORDS_DEALT).select("content", "first", "size", _sketches("words").alias("sketch"))
+    met = stored(parts.join(sketched, "content").select("part", F.struct("first", "content", "size", "sketch").alias("at")), "line_parts")
     most = F.floor(F.col("at.size") / WORDS_PER_CHANGE)
 
     def fits(other: str) -> Column:
-        apart = F.greatest(F.abs(F.col("at.size") - F.col(f"{other}.size")), F.abs(F.col("at.place") - F.col(f"{other}.place")))
-        return (F.col(f"{other}.first") < F.col("at.first")) & (most > 1) & (apart <= most)
+        bits = sum(F.bit_count(F.col("at.sketch")[i].bitwiseXOR(F.col(f"{other}.sketch")[i])) for i in range(SKETCH_BITS // 64))
+        near = (F.abs(F.col("at.size") - F.col(f"{other}.size")) <= most) & (bits <= 2 * most)
+        return (most > 1) & (F.col(f"{other}.first") < F.col("at.first")) & near
 
     pair = lambda other: (F.col("at.content").alias("content"), F.col(f"{other}.content").alias("earlier"))
-    heads = met.groupBy("mark").agg(F.min("at").alias("head"))
-    found = _confirmed(met.join(heads, "mark").where(fits("head")).select(*pair("head")), texts)
+    heads = met.groupBy("part").agg(F.min("at").alias("head"))
+    found = _confirmed(met.join(heads, "part").where(fits("head")).select(*pair("head")), texts)
     open_lines = met.join(found.select(F.col("content").alias("_found")), F.col("at.content") == F.col("_found"), "left_anti")
-    level = lambda size: F.floor(10 * F.log(size))
-    cell = lambda place: F.floor(place / F.greatest(F.floor(F.exp(F.col("level") / 10) / 10), F.lit(1)))
-    near = lambda of, value: F.explode(F.sequence(of(F.greatest(value - most, F.lit(0))), of(value + most)))
-    others = met.select("mark", F.col("at").alias("other"), level(F.col("at.size")).alias("level")).withColumn("cell", cell(F.col("other.place")))
-    open_lines = open_lines.where(most > 1).withColumn("level", near(level, F.col("at.size"))).withColumn("cell", near(cell, F.col("at.place")))
-    begins = F.col("at.before").isNull() | ~F.col("at.before").eqNullSafe(F.col("other.before"))
-    return found.unionByName(_confirmed(open_lines.join(others, ["mark", "level", "cell"]).where(fits("other") & begins).select(*pair("other")), texts))
+    others = met.select("part", F.col("at").alias("other"))
+    return found.unionByName(_confirmed(open_lines.join(others, "part").where(fits("other")).select(*pair("other")), texts))
 
 
 def remove_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -279,11 +301,11 @@ def remove_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     lines = stored(find_lines(rows), "lines")
     firsts = lines.groupBy("content").agg(F.min(F.struct("id", "row", "line")).alias("first"), F.first("size").alias("size"), F.first("halves").alias("halves"), F.count(F.lit(1)).alias("n"))
     firsts = stored(firsts, "lines")
-    marks = stored(shared_marks(rows), "line_marks")
-    wanted = lines_with_shared_half(firsts).unionByName(marks.select("content")).distinct()
+    parts = stored(shared_classes(rows), "line_parts")
+    wanted = lines_with_shared_half(firsts).unionByName(parts.select("content")).distinct()
     wanted = stored(firsts.join(wanted, "content", "left_semi").select("content", "size", "first", "first.row", "first.line"), "lines")
     texts = stored(_texts_of(wanted, rows), "line_texts")
-    copies = copies_by_version(texts).unionByName(copies_by_mark(marks, texts)).distinct().withColumn("near", F.lit(True))
+    copies = copies_by_version(texts).unionByName(copies_by_class(parts, texts)).distinct().withColumn("near", F.lit(True))
     repeated = firsts.join(copies, "content", "left").where("n > 1 or near").select("content", "first", "near")
     gone = lines.select("row", "id", "line", "content").join(repeated, "content").where(F.col("near") | (F.struct("id", "row", "line") != F.col("first")))
     removed = stored(gone.groupBy("row").agg(F.collect_set("line").alias("_removed")).withColumnRenamed("row", "_at"), "removed_lines")
