@@ -50,6 +50,12 @@ def test_a_common_passage_brings_few_lines_together():
     assert sum(n * (n - 1) // 2 for n in lines_with.values()) < len(lines)
 
 
+def test_different_lines_of_few_words_do_not_meet():
+    lines = [[word for word in range(5 * i, 5 * i + 5) for _ in range(20)] for i in range(50)]
+    found = _listed(lines)
+    assert len(set().union(*found)) == sum(map(len, found))
+
+
 def test_short_lines_and_no_lines_have_no_classes():
     assert _listed([[1, 2, 3]]) == [set()]
     assert class_hashes(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))[0].size == 0

@@ -10,6 +10,7 @@ Of a long line one word in twenty may be changed. Its words are dealt into class
 it is listed under what is left of it once all words but those of one class are deleted. A change touches
 two classes at most, so with more than twice as many classes as changes one class is left as it was. Its
 words stand all over the line: a passage that otherwise different lines share does not bring them together.
+Each repetition of a word in a line counts as a word of its own, so that lines of few words fill all classes.
 
 Most lines share neither a half nor a class with any other. Only the texts of those that do are gathered.
 """
@@ -67,6 +68,21 @@ def size_levels(longest: int) -> np.ndarray:
     return np.sort(np.concatenate([2 * WORDS_PER_CHANGE * steps, 3 * WORDS_PER_CHANGE * steps]))
 
 
+def numbered_words(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words of the lines ``words[start:end]``, different for each repetition in a line.
+
+    A changed word alters two of a line's hashes at most, apart from their order.
+    """
+    line = np.repeat(np.arange(len(starts)), ends - starts)
+    held = words[expand(ends - starts, starts)]
+    order = np.lexsort((held, line))
+    new = (np.diff(line[order], prepend=-1) != 0) | (np.diff(held[order], prepend=np.uint64(0)) != 0)
+    at = np.arange(len(held))
+    times = np.empty_like(held)
+    times[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return mixed(held + times * np.uint64(0x9E3779B97F4A7C15))
+
+
 def class_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What is left of the lines ``words[start:end]`` in each class: the line's number and the hash.
 
@@ -84,12 +100,13 @@ def class_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     level = lowest[line] + (np.diff(line, prepend=-1) == 0)
     classes = 2 * ((levels[level + 1] - 1) // WORDS_PER_CHANGE) + 1 + SPARE_CLASSES
     begins = np.cumsum(classes) - classes
-    held = words[expand(size[line], starts[line])]
-    at = np.repeat(begins, size[line]) + (mixed(held) % np.repeat(classes, size[line]).astype(np.uint64)).astype(np.int64)
+    long = np.where(size >= MIN_WORDS_DEALT, size, 0)
+    held = numbered_words(words, starts, starts + long)[expand(size[line], (np.cumsum(long) - long)[line])]
+    at = np.repeat(begins, size[line]) + (held % np.repeat(classes, size[line]).astype(np.uint64)).astype(np.int64)
     sizes = np.bincount(at, minlength=int(classes.sum()))
-    stops = np.cumsum(sizes)
     number = expand(classes, np.zeros_like(classes))
-    hashes = range_hashes(held[np.argsort(at, kind="stable")], stops - sizes, stops)
+    hashes = np.zeros(len(sizes), np.uint64)
+    np.add.at(hashes, at, mixed(held))
     hashes = mixed(hashes + (np.repeat(level, classes) * 0x10000 + number + 1).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
     entry = np.repeat(np.arange(len(line)), classes)
     order = np.lexsort((hashes, sizes, entry))
@@ -199,12 +216,15 @@ def _few_changes(later: pa.Array, earlier: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _sketches(texts: pa.Array) -> pa.Array:
-    """For each line ``SKETCH_BITS`` bits: whether the number of its words with that hash is odd."""
-    lines = Lines(texts)
-    line = np.repeat(lines.text, lines.ends - lines.starts)
-    bit = (mixed(lines.words) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    odd = np.bincount(line * SKETCH_BITS + bit, minlength=len(texts) * SKETCH_BITS) % 2
-    return _lists(np.full(len(texts), SKETCH_BITS // 64), np.packbits(odd.astype(np.uint8)).view(np.uint64))
+    """For each line ``SKETCH_BITS`` bits: whether an odd number of its words fall on that bit."""
+    found = [np.empty(0, np.uint8)]
+    for part in slices([pa.RecordBatch.from_arrays([texts], names=["line"])], 0):
+        lines = Lines(part.column(0))
+        line = np.repeat(lines.text, lines.ends - lines.starts)
+        bit = (numbered_words(lines.words, lines.starts, lines.ends) % np.uint64(SKETCH_BITS)).astype(np.int64)
+        odd = np.bincount(line * SKETCH_BITS + bit, minlength=len(part) * SKETCH_BITS) % 2
+        found.append(np.packbits(odd.astype(np.uint8)))
+    return _lists(np.full(len(texts), SKETCH_BITS // 64), np.concatenate(found).view(np.uint64))
 
 
 @F.arrow_udf(T.StringType())
