@@ -1,17 +1,21 @@
-"""Snapshots and scratch tables: new versions leave inputs intact; scratch copies replace earlier ones."""
+"""Snapshots and scratch tables: new versions leave inputs intact; scratch copies never replace stored tables."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tradeflow.sources.snapshots import select_into, write_snapshot
 
 
-def test_select_into_replaces_and_clones_schema(spark, tmp_path):
+def test_select_into_keeps_stored_tables_and_clones_schema(spark, tmp_path):
     first = spark.createDataFrame([(1, "a"), (2, "b")], "customer_id bigint, customer_name string")
     second = spark.createDataFrame([(3, "c")], "customer_id bigint, customer_name string")
     path = str(tmp_path / "copy")
     assert select_into(first, path).count() == 2
-    again = select_into(second, path)
-    assert [tuple(r) for r in again.collect()] == [(3, "c")]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        select_into(second, path)
+    assert spark.read.parquet(path).count() == 2
     clone = select_into(first, str(tmp_path / "clone"), schema_only=True)
     assert clone.count() == 0 and clone.schema == first.schema
 

@@ -121,5 +121,5 @@ def write_checked(df: DataFrame, violations: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` only when ``violations`` is empty; otherwise raise."""
     if violations.limit(1).count():
         raise ValueError(f"write to {path} blocked: declared table rules are violated")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

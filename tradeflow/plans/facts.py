@@ -22,11 +22,11 @@ LEFT JOIN suppliers su ON su.supplier_id = s.supplier_id LEFT JOIN people p ON p
 SALES_COLUMNS = (
     "invoice_line_id", "invoice_id", "invoice_date", "customer_id", "customer_name", "city_name", "country_name", "stock_item_id",
     "stock_item_name", "supplier_name", "salesperson_name", "quantity", "net_amount", "tax_amount", "line_profit",
-)
+)
 
 
 def build_sales_table(spark: SparkSession, tables_dir: str, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write every invoice line to ``path`` and return the sales table and the quarantined lines.
+    """Write every invoice line to ``path``, a new folder, and return the sales table and the quarantined lines.
 
     Lines are joined once with all tables. ``missing`` names those of invoices, customers and stock items
     in which a line's reference has no match; a line whose invoice is missing has no customer to look
@@ -46,7 +46,7 @@ def build_sales_table(spark: SparkSession, tables_dir: str, path: str) -> tuple[
     gaps = {"invoices": F.col("_invoices").isNull(), "customers": F.col("_invoices").isNotNull() & F.col("_customers").isNull(), "stock_items": F.col("_stock_items").isNull()}
     missing = F.array_compact(F.array(*[F.when(gap, F.lit(table)) for table, gap in gaps.items()]))
     wide = wide.withColumn("net_amount", F.col("net_amount").cast("decimal(38,2)")).select(*SALES_COLUMNS, missing.alias("missing")).withColumn("quarantined", F.size("missing") > 0)
-    wide.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    wide.write.partitionBy("quarantined").parquet(path)
     stored = spark.read.schema(wide.schema).parquet(path)
     return stored.where(~F.col("quarantined")).select(*SALES_COLUMNS), stored.where("quarantined").select("invoice_line_id", "missing")
 

@@ -168,7 +168,7 @@ def resent_row_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
         raw = read_table(spark, tables_dir, table)
         clean = write_snapshot(raw.distinct(), table)
         shared = clean.groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows")).where("distinct_rows > 1")
-        shared.withColumn("table_name", F.lit(table)).write.mode("overwrite").parquet(f"{conflicts_root}/{table}")
+        shared.withColumn("table_name", F.lit(table)).write.parquet(f"{conflicts_root}/{table}")
         rows_in = raw.agg(F.count(F.lit(1))).scalar()
         rows_out = clean.agg(F.count(F.lit(1))).scalar()
         conflicting = spark.read.parquet(f"{conflicts_root}/{table}").agg(F.count(F.lit(1))).scalar()

@@ -38,7 +38,7 @@ _WRITE_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as UTF-8 comma-separated text without header into the folder ``path``."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    df.write.options(**_WRITE_OPTIONS).csv(path)
 
 
 # A reader-side NULL marker that never appears in a field: only unquoted empty fields become NULL,

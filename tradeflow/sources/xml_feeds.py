@@ -127,7 +127,7 @@ def item_struct(df: DataFrame) -> Column:
 def write_documents(df: DataFrame, path: str) -> None:
     """Write stock item rows as XML documents with root ``StockItems`` (one per output file)."""
     out = df.select(item_struct(df).alias("_i")).select("_i.*")
-    out.write.mode("overwrite").format("xml").option("rootTag", ROOT_TAG).option("rowTag", ROW_TAG).save(path)
+    out.write.format("xml").option("rootTag", ROOT_TAG).option("rowTag", ROW_TAG).save(path)
 
 
 def write_files(df: DataFrame, folder: str, name: str, body: str) -> None:
@@ -136,7 +136,7 @@ def write_files(df: DataFrame, folder: str, name: str, body: str) -> None:
     ``name`` must be unique. Files are in UTF-8 and end with a line feed. Spark's own writer is used, so
     any storage will do and a repeated task leaves no second copy.
     """
-    df.select(name, F.col(body).alias("value")).write.mode("overwrite").partitionBy(name).text(folder)
+    df.select(name, F.col(body).alias("value")).write.partitionBy(name).text(folder)
 
 
 def read_files(spark: SparkSession, folder: str, name: str, name_type: str) -> DataFrame:
