@@ -29,6 +29,8 @@ FROM s GROUP BY 1 HAVING count(*) FILTER (is_new) > 0
 """
 
 COLUMNS = ("invoice_line_id", "invoice_id", "quantity", "unit_price", "amount", "sale_month")
+STORED_LINES = "invoice_line_id long, invoice_id long, quantity int, unit_price decimal(18,2), amount decimal(29,2), version string, sale_month date"
+STORED_MONTHS = "sale_month date, lines long, amount decimal(38,2), version string, number int"
 
 
 def _with_months(lines: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def _store_months(lines: DataFrame, path: str, number: int) -> DataFrame:
 
 def current_months(spark: SparkSession, path: str) -> DataFrame:
     """For each month of the table at ``path`` its lines, amount and version as last stored."""
-    months = spark.read.parquet(f"{path}/months")
+    months = spark.read.schema(STORED_MONTHS).parquet(f"{path}/months")
     newest = months.groupBy("sale_month").agg(F.max_by(F.struct("lines", "amount", "version"), "number").alias("_m"))
     return newest.select("sale_month", "_m.*")
 
@@ -57,7 +59,7 @@ def current_months(spark: SparkSession, path: str) -> DataFrame:
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
     """The sales lines of the table at ``path``, every month in its last version."""
     current = current_months(spark, path).select("version", "sale_month")
-    return spark.read.parquet(f"{path}/lines").join(current, ["version", "sale_month"], "left_semi").select(*COLUMNS)
+    return spark.read.schema(STORED_LINES).parquet(f"{path}/lines").join(current, ["version", "sale_month"], "left_semi").select(*COLUMNS)
 
 
 def build_sales(spark: SparkSession, tables_dir: str, path: str, before: str) -> None:
@@ -85,7 +87,7 @@ def refresh_sales(spark: SparkSession, tables_dir: str, path: str, since: str) -
     known = stored.where(F.col("sale_month").isin(months_of(brought))).select("sale_month", "invoice_line_id")
     added = write_snapshot(brought.join(known, ["sale_month", "invoice_line_id"], "left_anti"), "added_sales")
     gaining = months_of(added)
-    number = spark.read.parquet(f"{path}/months").agg(F.max("number")).first()[0]
+    number = spark.read.schema(STORED_MONTHS).parquet(f"{path}/months").agg(F.max("number")).first()[0] or 0
     before = write_snapshot(before.where(F.col("sale_month").isin(gaining)), "months_before")
     if gaining:
         whole = stored.where(F.col("sale_month").isin(gaining)).unionByName(added)
