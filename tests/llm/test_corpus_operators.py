@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_duplicates, mix_sources
+from corpus_pipeline import drop_near_duplicates, drop_repeated_lines, mix_sources
 from tradeflow.llm.components import connected_components
 from tradeflow.llm.host_quality import judge_documents
 from tradeflow.llm.language_spans import best_labels, label_languages, learn_languages
@@ -157,6 +157,13 @@ def test_lines_are_removed_as_by_comparing_all(spark):
     assert {r.id: r.text for r in remove_repeated_lines(rows, "id", "text").collect()} == expected
 
 
+def test_repeated_lines_are_cut_once_for_all_uses_of_the_text(spark):
+    rows = spark.createDataFrame([(1, "a b c d\ne", "en", "web", 9), (2, "a b c d\nf", "en", "web", 9), (3, "a b c d", None, None, 7)], "doc_id long, text string, lang string, source string, n_chars long")
+    shorter = drop_repeated_lines(spark, rows, "")
+    assert shorter._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {(r.doc_id, r.text, r.n_chars) for r in shorter.collect()} == {(1, "a b c d\ne", 9), (2, "f", 1)}
+
+
 def test_long_lines_may_have_more_words_changed(spark):
     rng = random.Random(11)
 

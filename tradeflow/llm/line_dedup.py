@@ -330,9 +330,11 @@ def remove_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     gone = lines.select("row", "id", "line", "content").join(repeated, "content").where(F.col("near") | (F.struct("id", "row", "line") != F.col("first")))
     removed = stored(gone.groupBy("row").agg(F.collect_set("line").alias("_removed")).withColumnRenamed("row", "_at"), "removed_lines")
     likely, untouched = split_by_keys(df.withColumn("_at", row), "_at", removed)
-    joined = likely.join(removed, "_at", "left").unionByName(untouched.withColumn("_removed", F.lit(None).cast("array<int>")))
-    shorter = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(_without(F.coalesce(F.col(text), F.lit("")), "_removed"))
-    return joined.withColumn(text, shorter).withColumn("lines_removed", F.coalesce(F.size("_removed"), F.lit(0))).drop("_at", "_removed")
+    # A deterministic function would run again, in a further Python worker, for each later use of the text.
+    cut = _without.asNondeterministic()
+    shorter = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(cut(F.coalesce(F.col(text), F.lit("")), "_removed"))
+    joined = likely.join(removed, "_at", "left").withColumn(text, shorter).withColumn("lines_removed", F.coalesce(F.size("_removed"), F.lit(0)))
+    return joined.drop("_at", "_removed").unionByName(untouched.withColumn("lines_removed", F.lit(0)).drop("_at"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
