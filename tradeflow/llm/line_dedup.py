@@ -39,7 +39,7 @@ MIN_WORDS_DEALT = 2 * WORDS_PER_CHANGE - 2
 SPARE_CLASSES = 2
 # The longest line that may be an earlier copy of one with a single change.
 MAX_WORDS_LISTED = 2 * WORDS_PER_CHANGE
-SKETCH_BITS = 256
+SKETCH_BITS = 1024
 
 
 class Lines:
@@ -217,14 +217,26 @@ def _few_changes(later: pa.Array, earlier: pa.Array) -> pa.Array:
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _sketches(texts: pa.Array) -> pa.Array:
     """For each line ``SKETCH_BITS`` bits: whether an odd number of its words fall on that bit."""
-    found = [np.empty(0, np.uint8)]
+    found = [np.empty(0, np.uint64)]
     for part in slices([pa.RecordBatch.from_arrays([texts], names=["line"])], 0):
         lines = Lines(part.column(0))
         line = np.repeat(lines.text, lines.ends - lines.starts)
-        bit = (numbered_words(lines.words, lines.starts, lines.ends) % np.uint64(SKETCH_BITS)).astype(np.int64)
-        odd = np.bincount(line * SKETCH_BITS + bit, minlength=len(part) * SKETCH_BITS) % 2
-        found.append(np.packbits(odd.astype(np.uint8)))
-    return _lists(np.full(len(texts), SKETCH_BITS // 64), np.concatenate(found).view(np.uint64))
+        bit = numbered_words(lines.words, lines.starts, lines.ends) % np.uint64(SKETCH_BITS)
+        odd = np.zeros(len(part) * (SKETCH_BITS // 64), np.uint64)
+        np.bitwise_xor.at(odd, line * (SKETCH_BITS // 64) + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+        found.append(odd)
+    return _lists(np.full(len(texts), SKETCH_BITS // 64), np.concatenate(found))
+
+
+def may_be_near(later: str, earlier: str) -> Column:
+    """False for lines that surely need more than one change in ``WORDS_PER_CHANGE`` words of the later one.
+
+    Both columns are structs with a line's ``size`` and ``sketch``. A replaced word alters two bits at most.
+    An inserted or deleted one alters a single bit, and the length by one. So each change adds two at most
+    to the sum of differing bits and words of length.
+    """
+    bits = sum(F.bit_count(F.col(later)["sketch"][i].bitwiseXOR(F.col(earlier)["sketch"][i])) for i in range(SKETCH_BITS // 64))
+    return bits + F.abs(F.col(later)["size"] - F.col(earlier)["size"]) <= 2 * F.floor(F.col(later)["size"] / WORDS_PER_CHANGE)
 
 
 @F.arrow_udf(T.StringType())
@@ -285,18 +297,12 @@ def copies_by_class(parts: DataFrame, texts: DataFrame) -> DataFrame:
     """``content`` of long lines with an earlier line at most one word in ``WORDS_PER_CHANGE`` away.
 
     Lines are compared with the earliest line of each class first, and only those not found that way with
-    all earlier lines of their classes. A changed word alters two bits of a line's sketch at most, so the
-    join itself leaves out nearly all pairs that are too different, before any text is read.
+    all earlier lines of their classes. The join itself leaves out nearly all pairs that are too different,
+    before any text is read, also where long lines differ in little but their first words.
     """
     sketched = texts.where(F.col("size") >= MIN_WORDS_DEALT).select("content", "first", "size", _sketches("words").alias("sketch"))
     met = stored(parts.join(sketched, "content").select("part", F.struct("first", "content", "size", "sketch").alias("at")), "line_parts")
-    most = F.floor(F.col("at.size") / WORDS_PER_CHANGE)
-
-    def fits(other: str) -> Column:
-        bits = sum(F.bit_count(F.col("at.sketch")[i].bitwiseXOR(F.col(f"{other}.sketch")[i])) for i in range(SKETCH_BITS // 64))
-        near = (F.abs(F.col("at.size") - F.col(f"{other}.size")) <= most) & (bits <= 2 * most)
-        return (most > 1) & (F.col(f"{other}.first") < F.col("at.first")) & near
-
+    fits = lambda other: (F.col("at.size") >= 2 * WORDS_PER_CHANGE) & (F.col(f"{other}.first") < F.col("at.first")) & may_be_near("at", other)
     pair = lambda other: (F.col("at.content").alias("content"), F.col(f"{other}.content").alias("earlier"))
     heads = met.groupBy("part").agg(F.min("at").alias("head"))
     found = _confirmed(met.join(heads, "part").where(fits("head")).select(*pair("head")), texts)
